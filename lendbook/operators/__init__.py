@@ -1,10 +1,10 @@
 """Reusable relational operators: best row per key, validity intervals,
 semi/anti joins, the row-or-children join, reachability and marker labels."""
 
-from lendbook.operators.relational import (anti, first_label, flag_exists,
+from lendbook.operators.relational import (anti, first_label, flag_exists, row_counter,
                                            self_or_children, semi, top1_per_key,
                                            valid_on)
 from lendbook.operators.graph import reachable
 
-__all__ = ["anti", "first_label", "flag_exists", "reachable", "self_or_children",
+__all__ = ["anti", "first_label", "flag_exists", "reachable", "row_counter", "self_or_children",
            "semi", "top1_per_key", "valid_on"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,23 @@ def first_label(col: Column, markers: Sequence[tuple[str, str]], default: str =
                 else col.contains(marker))
         expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
     return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
+
+
+def row_counter(df: DataFrame, order: Sequence[str], name: str = "counter") -> DataFrame:
+    """Number all rows 1..n in ``order`` (which must be a total order).
+
+    A window without partitioning would move every row into one task, so
+    the rows are range-partitioned on the order instead, numbered within
+    each partition, and shifted by the row counts of the partitions before
+    it (one small row per partition, joined back by partition id).
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1))).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("int"))
+            .drop("_pid", "_rn", "_off"))

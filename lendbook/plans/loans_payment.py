@@ -64,6 +64,10 @@ def debt_summary(debt_lines: DataFrame, d) -> DataFrame:
            + F.when(undated | (sh <= d), F.col("sh_calc_perc")).otherwise(F.col("zad_perc"))
            + F.col("sh_calc_fine") + F.col("zad_kommis"))
     past = undated | (sh < d)
+    # "Earliest line by (sh_date, line_no)" as one long, so the pick is a
+    # min_by over fixed-width values and the aggregate stays hash-based.
+    line_key = (F.datediff(sh, F.lit("1970-01-01").cast("date")).cast("long") * F.lit(1 << 32)
+                + (F.col("line_no").cast("long") + F.lit(1 << 31)))
     return debt_lines.groupBy("k_id").agg(
         F.count(F.when(m1, 1)).alias("m1_lines"),
         F.count(F.when(m1 & undated, 1)).alias("m1_undated"),
@@ -77,13 +81,12 @@ def debt_summary(debt_lines: DataFrame, d) -> DataFrame:
         F.sum(F.when(m1 & past, F.col("zad_os") + F.col("sh_calc_perc")
                      + F.col("zad_kommis"))).alias("body"),
         F.sum(F.when(m1 & past, F.col("sh_calc_fine"))).alias("fine"),
-        F.min(F.when(m1 & (sh >= d), F.struct(
-            sh.alias("sh_date"), F.col("line_no"),
-            (F.col("zad_os") + F.col("zad_perc") + F.col("sh_calc_fine")
-             + F.col("zad_kommis")).alias("v")))).alias("arrears_next"),
-        F.min(F.when(m0 & (sh >= d), F.struct(
-            sh.alias("sh_date"), F.col("line_no"), F.col("zad_os"),
-            F.col("zad_perc")))).alias("schedule_next"),
+        F.min_by(F.col("zad_os") + F.col("zad_perc") + F.col("sh_calc_fine")
+                 + F.col("zad_kommis"), F.when(m1 & (sh >= d), line_key)).alias("arrears_next_v"),
+        F.min(F.when(m1 & (sh >= d), sh)).alias("arrears_next_date"),
+        F.min_by(F.col("zad_os"), F.when(m0 & (sh >= d), line_key)).alias("schedule_next_os"),
+        F.min_by(F.col("zad_perc"), F.when(m0 & (sh >= d), line_key)).alias("schedule_next_perc"),
+        F.min(F.when(m0 & (sh >= d), sh)).alias("schedule_next_date"),
     )
 
 
@@ -123,10 +126,10 @@ def _horizon(d) -> tuple[Column, Column]:
 
 def _next_instalment(d) -> tuple[Column, Column, Column]:
     d = lit_date(as_date(d))
-    nxt = F.col("schedule_next")
-    next_date = nxt["sh_date"]
-    kg_extra = F.when(F.col("db_id") == KG, _surcharge(nxt["zad_perc"])).otherwise(F.lit(0))
-    next_amount = (nxt["zad_os"] + nxt["zad_perc"] + kg_extra).cast(MONEY)
+    next_date = F.col("schedule_next_date")
+    perc = F.col("schedule_next_perc")
+    kg_extra = F.when(F.col("db_id") == KG, _surcharge(perc)).otherwise(F.lit(0))
+    next_amount = (F.col("schedule_next_os") + perc + kg_extra).cast(MONEY)
     restructured_kz = (F.col("db_id") == KZ) & F.coalesce(F.col("k_is_restruct") == 1, F.lit(False))
     far = F.col("db_id").isin(KZ, KG) & (next_date >= F.date_add(d, NEXT_FAR_DAYS)) & ~restructured_kz
     amount = _zero(F.when(far, F.lit(0).cast(MONEY)).otherwise(next_amount)).cast(MONEY)
@@ -137,8 +140,8 @@ def _arrears(d) -> tuple[Column, ...]:
     d = lit_date(as_date(d))
     body = _zero(F.col("body")).cast(MONEY)
     fine = _zero(F.col("fine")).cast(MONEY)
-    next_date = F.col("arrears_next")["sh_date"]
-    next_sum = _zero(F.col("arrears_next")["v"]).cast(MONEY)
+    next_date = F.col("arrears_next_date")
+    next_sum = _zero(F.col("arrears_next_v")).cast(MONEY)
     near = next_date.isNotNull() & (F.datediff(next_date, d) <= ARREARS_NEXT_WINDOW)
     amount = F.when(body > 0, body + fine + F.when(near, next_sum).otherwise(F.lit(0)))\
         .otherwise(fine + next_sum).cast(MONEY)
