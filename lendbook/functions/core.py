@@ -58,9 +58,10 @@ def starts_with(col: Column, prefix: str) -> Column:
 def date_spine(spark: SparkSession, begin, end, name: str = "day") -> DataFrame:
     """One row per day of the inclusive range; no rows when begin > end."""
     b, e = as_date(begin), as_date(end)
-    base = spark.range(1).select(lit_date(b).alias("b"), lit_date(e).alias("e"))
-    return (base.where(F.col("b") <= F.col("e"))
-            .select(F.explode(F.sequence("b", "e", F.expr("interval 1 day"))).alias(name)))
+    if b > e:
+        return spark.createDataFrame([], f"{name} date")
+    return spark.range(1).select(
+        F.explode(F.sequence(lit_date(b), lit_date(e), F.expr("interval 1 day"))).alias(name))
 
 
 def payload_field(col: Column, key: str) -> Column:
