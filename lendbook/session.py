@@ -39,22 +39,24 @@ def build_session(master: str | None = None, app_name: str = "lendbook",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder and register it with the context.
+    """Return the shared checkpoint folder, registered with the context.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
     session without that setting gets a fresh folder of its own, since there
     every task runs on this machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="lendbook-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -27,9 +27,8 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="lendbook-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "6g"})
+                            extra_conf={"spark.driver.memory": "6g",
+                                        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lendbook-test-ckpt-"))
     yield session
     session.stop()
