@@ -59,11 +59,11 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: str = "batch_id") -
 
 def write_csv(df: DataFrame, path: str) -> None:
     """';'-separated UTF-8 with a header: NULL and '' are both written empty,
-    quotes are doubled and lines end with CRLF."""
+    quotes are doubled; line breaks inside values are kept as they are."""
     (df.write.mode("overwrite")
      .option("sep", ";").option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("nullValue", "")
-     .option("emptyValue", "").option("lineSep", "\r\n")
+     .option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
