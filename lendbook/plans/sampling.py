@@ -127,7 +127,6 @@ def serialize_rows(df: DataFrame, mask: bool = True, fragments=SENSITIVE_SQL) ->
 
 
 def _dump_one(df: DataFrame, table: str, sort_col: str, n: int, mask: bool) -> DataFrame:
-    spark = df.sparkSession
     names = [f.name for f in df.schema.fields]
     cells = [render_cell(df, f, mask and is_sensitive(f.name, SENSITIVE_SQL)) for f in df.schema.fields]
     first = names[0]
@@ -136,16 +135,20 @@ def _dump_one(df: DataFrame, table: str, sort_col: str, n: int, mask: bool) -> D
     top = rows.orderBy(F.col("_sort").desc_nulls_last(), F.col("_first").asc_nulls_last(),
                        F.col("row_text").asc()).limit(n)
     # At most n rows remain, so numbering them in one window is bounded.
-    data = top.select(
+    return top.select(
         F.lit(table).alias("table_name"), F.lit("DATA").alias("row_type"),
         (F.row_number().over(Window.orderBy(F.col("_sort").desc_nulls_last(),
                                             F.col("_first").asc_nulls_last(),
                                             F.col("row_text").asc())) + 2).cast("int").alias("seq"),
         "row_text")
-    head = spark.createDataFrame(
-        [(table, "HEADER", 1, "|".join(names)), (table, "SORTBY", 2, sort_col)],
-        "table_name string, row_type string, seq int, row_text string")
-    return head.unionByName(data)
+
+
+def _dump_heads(spark: SparkSession, tables: dict[str, DataFrame], names, sort_cols) -> DataFrame:
+    rows = []
+    for t in names:
+        rows.append((t, "HEADER", 1, "|".join(f.name for f in tables[t].schema.fields)))
+        rows.append((t, "SORTBY", 2, sort_cols[t]))
+    return spark.createDataFrame(rows, "table_name string, row_type string, seq int, row_text string")
 
 
 def sample_dump(spark: SparkSession, tables: dict[str, DataFrame], out: str, n: int = DUMP_ROWS,
@@ -161,11 +164,12 @@ def sample_dump(spark: SparkSession, tables: dict[str, DataFrame], out: str, n:
     sort_cols = {r.table_name: r.column_name for r in freshness_column(cols).collect()}
     names = list(tables)
     for i in range(0, len(names), batch_size):
-        parts = [_dump_one(tables[t], t, sort_cols[t], n, mask) for t in names[i:i + batch_size]]
-        batch = parts[0]
-        for p in parts[1:]:
-            batch = batch.unionByName(p)
-        batch.write.mode("append").parquet(out)
+        chunk = names[i:i + batch_size]
+        batch = _dump_heads(spark, tables, chunk, sort_cols)
+        for t in chunk:
+            batch = batch.unionByName(_dump_one(tables[t], t, sort_cols[t], n, mask))
+        # A batch holds at most batch_size * (n + 2) rows: one file is enough.
+        batch.coalesce(1).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -274,14 +278,28 @@ def table_row_counts(spark: SparkSession, sources: dict, out: str | None = None)
     return result
 
 
-def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
+def _sketch_input(field: T.StructField) -> Column:
+    """Column as a type the HLL sketch takes (ints, longs, strings), keeping
+    distinct stored values distinct."""
+    c = F.col(f"`{field.name}`")
+    t = field.dataType
+    if isinstance(t, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(t, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    if isinstance(t, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def column_profile(df: DataFrame, table: str, lg_k: int = 14) -> DataFrame:
     """Rows, NULLs and approximate distinct values of every column of one
-    table, in one aggregate (HyperLogLog++ sketches merge across tasks)."""
+    table in one aggregate.  Each column keeps one HLL sketch (2^lg_k
+    buckets, about 0.8% relative error at 14) that merges across tasks."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        key = F.to_json(c) if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) else c
-        aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(key, rsd).alias(f"_d{i}")]
+        aggs += [F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_k)).alias(f"_d{i}")]
     one = df.agg(*aggs)
     stack = ", ".join(f"'{f.name}', _nn{i}, _d{i}" for i, f in enumerate(df.schema.fields))
     long = one.selectExpr("_rows", f"stack({len(df.schema.fields)}, {stack}) AS (column_name, nn, d)")
@@ -290,8 +308,8 @@ def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
                        F.col("d").cast("double").alias("approx_distinct"))
 
 
-def column_profile_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    parts = [column_profile(df, name, rsd) for name, df in tables.items()]
+def column_profile_approx(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    parts = [column_profile(df, name, lg_k) for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
