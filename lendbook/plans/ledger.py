@@ -325,6 +325,17 @@ def tax_kind_fix(sys_accounts: DataFrame, targets=TAX_FIX_TARGETS, wanted: int =
         F.when(hit, 1).otherwise(0).alias("changed"))
 
 
+def account_link_check(acc_list: DataFrame, accounts: DataFrame, codes=None) -> DataFrame:
+    """The main account each second-chart account links to; NULL when it
+    links to none or to an unknown account.  ``codes`` limits the check to
+    some second-chart codes."""
+    al = acc_list if codes is None else acc_list.where(F.col("al_code").isin(*codes))
+    main = accounts.select(F.col("acc_id").alias("al_from_acc_id"), "acc_code")
+    return al.select("al_id", "al_code", "al_from_acc_id").join(main, "al_from_acc_id", "left") \
+        .select("al_id", "al_code", F.when(F.col("acc_code").isNotNull(), F.col("al_from_acc_id"))
+                .alias("acc_id"), "acc_code")
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a table as a new snapshot folder; the source is not touched."""
     df.write.mode("errorifexists").parquet(path)

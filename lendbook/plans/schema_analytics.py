@@ -151,3 +151,32 @@ def run_catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_catalog_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_search(read_table(spark, base_dir, "routine_sources"),
                           lender_columns(spark, base_dir), "ka")
+
+
+# ------------------------------------------------ documentation code blocks
+
+# Code blocks of exported documentation pages, in either nesting.
+_BLOCK_PATTERNS = [
+    r"(?is)<pre\b[^>]*>\s*<code\b[^>]*>(.*?)</code>\s*</pre>",
+    r"(?is)<code\b[^>]*>\s*<pre\b[^>]*>(.*?)</pre>\s*</code>",
+]
+# Character references undone after the markup is stripped; '&amp;' last.
+HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "),
+                 ("&amp;", "&")]
+
+
+def strip_markup(text: Column) -> Column:
+    out = F.regexp_replace(text, r"<[^>]+>", "")
+    for entity, char in HTML_ENTITIES:
+        out = F.replace(out, F.lit(entity), F.lit(char))
+    return out
+
+
+def extract_ddl_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+    """One row per code block of every page (``<pre><code>`` or
+    ``<code><pre>``), markup stripped and character references undone.
+    Blocks are numbered from 1 in page order within each nesting style."""
+    blocks = F.concat(*[F.regexp_extract_all(F.col(html_col), F.lit(p), 1) for p in _BLOCK_PATTERNS])
+    return (pages.select(F.col(id_col).alias("page_id"), F.posexplode(blocks).alias("pos", "raw"))
+            .select("page_id", (F.col("pos") + 1).cast("int").alias("block_no"),
+                    strip_markup(F.col("raw")).alias("text")))

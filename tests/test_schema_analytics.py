@@ -40,3 +40,14 @@ def test_call_graph_rules(spark):
     assert edges == [("A", "B"), ("A", "C"), ("B", "B")]
     closure = sorted(tuple(x) for x in sa.routine_call_closure(sa.routine_call_graph(r)).collect())
     assert closure == [("A", "B", 1), ("A", "C", 1), ("B", "B", 1)]
+
+
+def test_code_blocks_of_both_nestings(spark):
+    # Made-up documentation pages for the test.
+    pages = spark.createDataFrame([
+        (1, '<h1>x</h1><pre class="a"><code>SELECT a &lt; b &amp;&amp; c\n<span>FROM</span> t;</code></pre>'
+            "<p>text</p><code><pre>EXECUTE PROCEDURE p;</pre></code>"),
+        (2, "<p>no code here</p>"),
+    ], "page_id int, html string")
+    got = sorted(tuple(r) for r in sa.extract_ddl_text(pages).collect())
+    assert got == [(1, 1, "SELECT a < b && c\nFROM t;"), (1, 2, "EXECUTE PROCEDURE p;")]
