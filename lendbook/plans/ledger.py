@@ -112,13 +112,18 @@ def postings_exportable(enriched: DataFrame, rules: ExportRules = DEFAULT_RULES)
     return enriched.where(export_predicate(rules))
 
 
-def posting_summary(exportable: DataFrame, canonical_map: DataFrame | None = None) -> DataFrame:
+def posting_summary(exportable: DataFrame, canonical_map: DataFrame | None = None,
+                    account_key=None) -> DataFrame:
     """Sums by day, debit, credit and detail (a NULL detail is its own group).
 
-    ``canonical_map(acc_id, common_id)`` replaces account ids before
-    grouping; without it ids are grouped as stored.
+    Account ids are grouped as stored unless ``canonical_map(acc_id,
+    common_id)`` maps them, or ``account_key`` (a function from a Column to
+    a Column, e.g. a rounding of ids to their common account) rewrites them;
+    either runs inside the same projection as the sums.
     """
     df = exportable
+    if account_key is not None:
+        df = df.withColumns({side: account_key(F.col(side)) for side in ("kob_acc_dt", "kob_acc_kt")})
     if canonical_map is not None:
         for side in ("kob_acc_dt", "kob_acc_kt"):
             m = canonical_map.select(F.col("acc_id").alias(side), F.col("common_id").alias("_c"))
@@ -247,11 +252,13 @@ def export_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame
         (F.col("row_kind") == "H") & (F.col("pck_kind") == kind))
     plan = packet_rebuild_plan(spark, existing.select("pck_date", "pck_invalid"), b, e,
                                full_recreate)
-    todo = plan.where(F.col("action") != "keep").select("pck_date")
-    if not todo.isEmpty():
-        in_range = postings.where((F.col("kob_ol_date") >= lit_date(b))
-                                  & (F.col("kob_ol_date") <= lit_date(e)))
+    # One row per day of the range: a parameter-sized list, so the days to
+    # build are taken to the driver and become a pushed-down IN filter.
+    todo_days = [r.pck_date for r in plan.where(F.col("action") != "keep").collect()]
+    if todo_days:
+        in_range = postings.where(F.col("kob_ol_date").isin(todo_days))
         exportable = postings_exportable(postings_enriched(in_range, accounts, sys_accounts), rules)
+        todo = spark.createDataFrame([(d,) for d in todo_days], "pck_date date")
         rows = build_packets(spark, exportable, todo, kind, un_id, canonical_map)
         (rows.repartition("pck_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date").parquet(target))

@@ -216,27 +216,60 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def _open(sources: dict) -> tuple[dict, list]:
+    opened, failed = {}, []
+    for name, src in sources.items():
+        try:
+            opened[name] = src() if callable(src) else src
+        except Exception:
+            failed.append(name)
+    return opened, failed
+
+
+def _in_parallel(fn, items, workers: int):
+    """Run one Spark job per item from a few driver threads, so many small
+    tables keep the cluster busy; results come back in item order."""
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def export_samples(spark: SparkSession, sources: dict, out: str, n: int = EXPORT_ROWS,
-                   mask: bool = True) -> DataFrame:
+                   mask: bool = True, workers: int = 8) -> DataFrame:
     """Write up to n rows of every table as ';'-separated CSV, one folder per
     table; returns the manifest (rows written and 'ok', or 0 and 'failed').
 
     ``sources`` maps a table name to a DataFrame or to a callable giving
-    one, so a table that cannot even be opened is recorded too.
+    one, so a table that cannot even be opened is recorded too.  Tables are
+    written by concurrent jobs; the written row counts (at most n per table)
+    come from one job over all tables.
     """
-    manifest = []
-    for name, src in sources.items():
+    opened, failed = _open(sources)
+
+    def write(name):
         try:
-            df = src() if callable(src) else src
-            sample = df.limit(n)
+            sample = opened[name].limit(n)
             if mask:
                 sample = mask_typed(sample)
-            path = f"{out}/{name}"
-            write_csv(_csv_ready(sample), path)
-            written = df.limit(n).count()
-            manifest.append((name, written, "ok"))
+            write_csv(_csv_ready(sample), f"{out}/{name}")
+            return name, True
         except Exception:
-            manifest.append((name, 0, "failed"))
+            return name, False
+
+    status = dict(_in_parallel(write, list(opened), workers))
+    written = {}
+    ok = [t for t in opened if status.get(t)]
+    if ok:
+        parts = [opened[t].limit(n).select(F.lit(t).alias("t"), F.lit(1).alias("one")) for t in ok]
+        union = parts[0]
+        for p_ in parts[1:]:
+            union = union.unionByName(p_)
+        written = {r.t: r.n for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    manifest = [(t, written.get(t, 0), "ok") if status.get(t) else (t, 0, "failed") for t in opened]
+    manifest += [(t, 0, "failed") for t in failed]
     return spark.createDataFrame(manifest, "table_name string, rows_written bigint, status string")
 
 
@@ -248,12 +281,7 @@ def table_row_counts(spark: SparkSession, sources: dict, out: str | None = None)
     When ``out`` is given a tab-separated 'name<TAB>count' file ordered by
     name is written there.
     """
-    frames, failed = {}, []
-    for name, src in sources.items():
-        try:
-            frames[name] = src() if callable(src) else src
-        except Exception:
-            failed.append(name)
+    frames, failed = _open(sources)
     counts: dict[str, int | None] = {n: None for n in failed}
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n"))
              for name, df in frames.items()]
@@ -280,16 +308,21 @@ def table_row_counts(spark: SparkSession, sources: dict, out: str | None = None)
 
 def _sketch_input(field: T.StructField) -> Column:
     """Column as a type the HLL sketch takes (ints, longs, strings), keeping
-    distinct stored values distinct."""
+    distinct stored values distinct.  The sketch skips empty strings, so text
+    gets a one-character prefix: '' stays a value of its own."""
     c = F.col(f"`{field.name}`")
     t = field.dataType
-    if isinstance(t, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(t, (T.IntegerType, T.LongType)):
         return c
     if isinstance(t, (T.ByteType, T.ShortType)):
         return c.cast("int")
-    if isinstance(t, (T.StructType, T.ArrayType, T.MapType)):
-        return F.to_json(c)
-    return c.cast("string")
+    if isinstance(t, T.BinaryType):
+        text = F.hex(c)
+    elif isinstance(t, (T.StructType, T.ArrayType, T.MapType)):
+        text = F.to_json(c)
+    else:
+        text = c.cast("string")
+    return F.concat(F.lit("v"), text)
 
 
 def column_profile(df: DataFrame, table: str, lg_k: int = 14) -> DataFrame:
@@ -324,12 +357,7 @@ def catalog_export(spark: SparkSession, sources: dict, routines: DataFrame, out_
     from lendbook.plans.catalog import (catalog_dictionary, catalog_sources, sink_source_listing,
                                         write_source_listing)
     run = f"{out_root.rstrip('/')}/run-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    opened, failed = {}, []
-    for name, src in sources.items():
-        try:
-            opened[name] = src() if callable(src) else src
-        except Exception:
-            failed.append(name)
+    opened, failed = _open(sources)
     cols = table_columns(spark, opened)
     (catalog_dictionary(cols).orderBy("relation_name").coalesce(1)
      .select(F.col("markdown").alias("value")).write.text(f"{run}/metadata"))

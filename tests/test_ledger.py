@@ -108,3 +108,11 @@ def test_tax_fix_is_idempotent(spark, data_dir):
     twice = lg.tax_kind_fix(once.drop("changed"))
     assert twice.where("changed = 1").count() == 0
     assert once.drop("changed").exceptAll(twice.drop("changed")).count() == 0
+
+
+def test_account_key_hook(spark, data_dir):
+    exp = lg.run_postings_exportable(spark, data_dir)
+    plain = lg.posting_summary(exp).agg(F.sum("n")).first()[0]
+    hooked = lg.posting_summary(exp, account_key=lambda c: F.lit(0).cast("bigint"))
+    assert hooked.agg(F.sum("n")).first()[0] == plain
+    assert hooked.select("kob_acc_dt").distinct().count() == 1
