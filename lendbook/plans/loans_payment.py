@@ -272,7 +272,9 @@ def debt_breakdown(debt_lines: DataFrame, today=TODAY) -> DataFrame:
 # aggregate reads d through a projected column, since aggregates may not refer
 # to function arguments directly.
 RECOMMENDED_PAYMENT_FUNCTION_BODY = """
-WITH l AS (SELECT debt_lines.*, d AS rd FROM debt_lines),
+WITH l AS (SELECT debt_lines.*, d AS rd,
+    CAST(datediff(sh_date, DATE'1970-01-01') AS BIGINT) * 4294967296 + (CAST(line_no AS BIGINT) + 2147483648)
+      AS line_key FROM debt_lines),
 s AS (
   SELECT k_id,
     count(CASE WHEN mode = 1 THEN 1 END) AS m1_lines,
@@ -291,10 +293,12 @@ s AS (
     sum(CASE WHEN mode = 1 AND (sh_date IS NULL OR sh_date < rd)
         THEN zad_os + sh_calc_perc + zad_kommis END) AS body,
     sum(CASE WHEN mode = 1 AND (sh_date IS NULL OR sh_date < rd) THEN sh_calc_fine END) AS fine,
-    min(CASE WHEN mode = 1 AND sh_date >= rd THEN named_struct('sh_date', sh_date,
-        'line_no', line_no, 'v', zad_os + zad_perc + sh_calc_fine + zad_kommis) END) AS an,
-    min(CASE WHEN mode = 0 AND sh_date >= rd THEN named_struct('sh_date', sh_date,
-        'line_no', line_no, 'zad_os', zad_os, 'zad_perc', zad_perc) END) AS sn
+    min(CASE WHEN mode = 1 AND sh_date >= rd THEN sh_date END) AS an_date,
+    min_by(zad_os + zad_perc + sh_calc_fine + zad_kommis,
+           CASE WHEN mode = 1 AND sh_date >= rd THEN line_key END) AS an_v,
+    min(CASE WHEN mode = 0 AND sh_date >= rd THEN sh_date END) AS sn_date,
+    min_by(zad_os, CASE WHEN mode = 0 AND sh_date >= rd THEN line_key END) AS sn_os,
+    min_by(zad_perc, CASE WHEN mode = 0 AND sh_date >= rd THEN line_key END) AS sn_perc
   FROM l GROUP BY k_id),
 t AS (
   SELECT k.k_id FROM kontract k
@@ -307,7 +311,7 @@ a AS (
 f AS (
   SELECT k.k_id, k.db_id, k.k_is_restruct, k.k_pr_code, k.k_insurance_due,
     s.m1_lines, s.m1_undated, s.m1_first_date, s.h_short, s.h_long, s.h_long_kg,
-    s.whole_debt, s.body, s.fine, s.an, s.sn,
+    s.whole_debt, s.body, s.fine, s.an_date, s.an_v, s.sn_date, s.sn_os, s.sn_perc,
     t.k_id IS NOT NULL AS terminated, a.k_id IS NOT NULL AS active_today,
     k.db_id IN (39801, 41701) AS kzkg,
     (s.m1_first_date IS NULL OR s.m1_first_date < d) AS overdue_kzkg,
@@ -321,14 +325,14 @@ g AS (
   SELECT f.*,
     CAST(coalesce(CASE WHEN db_id = 41701 THEN h_long_kg ELSE h_long END, 0) AS DECIMAL(18,2)) AS amount_20,
     CAST(coalesce(h_short, 0) AS DECIMAL(18,2)) AS amount_9,
-    CAST(coalesce(CASE WHEN db_id IN (39801, 41701) AND sn.sh_date >= date_add(d, 20)
+    CAST(coalesce(CASE WHEN db_id IN (39801, 41701) AND sn_date >= date_add(d, 20)
         AND NOT (db_id = 39801 AND coalesce(k_is_restruct = 1, false)) THEN 0
-      ELSE sn.zad_os + sn.zad_perc
-        + CASE WHEN db_id = 41701 THEN round(sn.zad_perc * 0.02, 0) ELSE 0 END END, 0)
+      ELSE sn_os + sn_perc
+        + CASE WHEN db_id = 41701 THEN round(sn_perc * 0.02, 0) ELSE 0 END END, 0)
       AS DECIMAL(18,2)) AS next_amount,
     CAST(coalesce(body, 0) AS DECIMAL(18,2)) AS body0,
     CAST(coalesce(fine, 0) AS DECIMAL(18,2)) AS fine0,
-    CAST(coalesce(an.v, 0) AS DECIMAL(18,2)) AS next_sum
+    CAST(coalesce(an_v, 0) AS DECIMAL(18,2)) AS next_sum
   FROM f)
 SELECT d AS rep_date, k_id, db_id,
   CASE WHEN kzkg AND overdue_kzkg THEN 'horizon20' WHEN kzkg THEN 'next_kzkg'
@@ -338,7 +342,7 @@ SELECT d AS rep_date, k_id, db_id,
        WHEN terminated THEN CAST(coalesce(whole_debt, 0) AS DECIMAL(18,2))
        WHEN db_id = 81001 AND overdue THEN
          CASE WHEN body0 > 0 THEN body0 + fine0
-           + CASE WHEN an.sh_date IS NOT NULL AND datediff(an.sh_date, d) <= 10 THEN next_sum ELSE 0 END
+           + CASE WHEN an_date IS NOT NULL AND datediff(an_date, d) <= 10 THEN next_sum ELSE 0 END
          ELSE fine0 + next_sum END
        WHEN overdue THEN amount_9 ELSE next_amount END
     + CASE WHEN db_id = 41701 AND lower(k_pr_code) LIKE '%.ipf.%'
