@@ -338,7 +338,12 @@ def run_payment_account_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_payment_routing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payment_routing(*_t(spark, base_dir, "extsysmain", "kontract"))
+    """Routes every message (read with its declared schema), stores the
+    routing table keyed by esm_id and returns the stored table."""
+    from lendbook.session import work_dir
+    path = work_dir(spark, "routing") + "/table"
+    write_routing(payment_routing(*_t(spark, base_dir, "extsysmain", "kontract")), path)
+    return spark.read.parquet(path)
 
 
 def run_duplicate_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:

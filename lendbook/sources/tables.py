@@ -66,10 +66,16 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one exported table.  Parquet keeps its own schema; filters and
-    column selections made later are pushed into this scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one exported table with its declared schema: the driver need not
+    read file footers to infer it, and every job sees the same types however
+    the files were written.  Filters and column selections made later are
+    pushed into this scan.  ``declared=False`` reads whatever schema the
+    files carry."""
+    reader = spark.read
+    if declared and name in SCHEMAS:
+        reader = reader.schema(schema_of(name))
+    return reader.parquet(table_path(base_dir, name))
 
 
 def read_tables(spark: SparkSession, base_dir: str, names=TABLES) -> dict[str, DataFrame]:

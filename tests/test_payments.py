@@ -90,3 +90,17 @@ def test_audit_has_every_check_per_payment(spark, data_dir):
     audit = pm.run_payment_audit(spark, data_dir)
     per_msg = audit.groupBy("esm_id").count().collect()
     assert per_msg and all(r["count"] == 6 for r in per_msg)
+
+
+def test_routing_rerun_writes_the_same_table(spark, data_dir):
+    import tempfile
+    from lendbook.sources.tables import read_table
+    path = tempfile.mkdtemp(prefix="routing-") + "/t"
+    routed = pm.payment_routing(read_table(spark, data_dir, "extsysmain"), read_table(spark, data_dir, "kontract"))
+    pm.write_routing(routed, path)
+    first = spark.read.parquet(path).collect()
+    pm.write_routing(routed, path + "2")
+    pm.write_routing(spark.read.parquet(path + "2"), path)
+    again = spark.read.parquet(path).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
+    assert len({r.esm_id for r in again}) == len(again)
