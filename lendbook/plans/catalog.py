@@ -173,7 +173,10 @@ def type_name(field_type: Column, sub_type: Column, precision: Column, scale: Co
 
     numeric = sub_type.isin(1, 2)
     kind = F.when(sub_type == 1, "NUMERIC").otherwise("DECIMAL")
-    prec_default = F.when(field_type == 7, 4).when(field_type == 8, 9).otherwise(18)
+    prec_default = None
+    for code, prec in DEFAULT_PRECISION.items():
+        test = field_type == code
+        prec_default = F.when(test, prec) if prec_default is None else prec_default.when(test, prec)
     scale_text = fallback(-scale, F.lit(0)).cast("string")
     num_text = F.concat(kind, F.lit("("), fallback(precision, prec_default).cast("string"),
                         F.lit(","), scale_text, F.lit(")"))
@@ -183,7 +186,11 @@ def type_name(field_type: Column, sub_type: Column, precision: Column, scale: Co
         blob = F.concat(F.lit("BLOB SUB_TYPE "), blob_sub)
         unknown = F.concat(F.lit("TYPE_"), field_type.cast("string"))
     else:
-        names = F.when(sub_type == 0, "BINARY").when(sub_type == 1, "TEXT").otherwise(blob_sub)
+        names = None
+        for code, label in BLOB_SUBTYPE_NAMES.items():
+            test = sub_type == code
+            names = F.when(test, label) if names is None else names.when(test, label)
+        names = names.otherwise(blob_sub)
         blob = F.concat(F.lit("BLOB SUB_TYPE "), blob_sub, F.lit(" ("), names, F.lit(")"))
         unknown = F.concat(F.lit("UNKNOWN("), field_type.cast("string"), F.lit(")"))
     expr = F.when(field_type.isin(7, 8, 16) & numeric, num_text)

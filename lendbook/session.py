@@ -66,3 +66,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
         import uuid
         return f"{base}/{name}-{uuid.uuid4().hex}"
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def cluster_conf(input_bytes: int, total_cores: int,
+                 partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Settings sized for a cluster run over ``input_bytes`` of tables.
+
+    Shuffles get enough partitions that each holds about ``partition_bytes``
+    (at least two per core; adaptive execution coalesces small ones and
+    splits skewed ones), scan splits are the same size, broadcasts stay
+    behind the optimizer's 64 MB size check, and streaming state lives in
+    RocksDB rather than on the heap.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

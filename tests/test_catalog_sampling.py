@@ -122,3 +122,11 @@ def test_profile_within_five_percent(spark, data_dir):
             e = exact[r.column_name]
             assert abs(r.approx_distinct - e) <= 0.05 * max(e, 1), (r, e)
             assert r.nulls == exact["n_" + r.column_name]
+
+
+def test_cluster_conf_scales_with_input():
+    from lendbook.session import cluster_conf
+    small = cluster_conf(10 * 2**20, 8)
+    big = cluster_conf(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
