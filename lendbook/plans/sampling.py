@@ -126,20 +126,67 @@ def serialize_rows(df: DataFrame, mask: bool = True, fragments=SENSITIVE_SQL) ->
     return df.select(F.col(f"`{first}`").alias("first"), F.concat_ws("|", *cells).alias("row_text"))
 
 
+def _open(sources: dict) -> tuple[dict, list]:
+    opened, failed = {}, []
+    for name, src in sources.items():
+        try:
+            opened[name] = src() if callable(src) else src
+        except Exception:
+            failed.append(name)
+    return opened, failed
+
+
+def _in_parallel(fn, items, workers: int):
+    """Run one Spark job per item from a few driver threads, so many small
+    tables keep the cluster busy; results come back in item order."""
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
+def _not_after(key: Column, bound, desc: bool) -> Column:
+    """``key`` sorts no later than ``bound`` (NULLs last, either direction)."""
+    if bound is None:
+        return F.lit(True)
+    better = (key > F.lit(bound)) if desc else (key < F.lit(bound))
+    return key.isNotNull() & (better | (key == F.lit(bound)))
+
+
 def _dump_one(df: DataFrame, table: str, sort_col: str, n: int, mask: bool) -> DataFrame:
+    """DATA rows of one table: the n newest, ties by first column, then text.
+
+    The n-th (sort, first) key is found on those two columns alone; only
+    rows not after it (the top n plus ties on the boundary) are rendered to
+    text, so the cost of rendering does not grow with the table.
+    """
     names = [f.name for f in df.schema.fields]
-    cells = [render_cell(df, f, mask and is_sensitive(f.name, SENSITIVE_SQL)) for f in df.schema.fields]
     first = names[0]
-    rows = df.select(F.col(f"`{sort_col}`").alias("_sort"), F.col(f"`{first}`").alias("_first"),
-                     F.concat_ws("|", *cells).alias("row_text"))
-    top = rows.orderBy(F.col("_sort").desc_nulls_last(), F.col("_first").asc_nulls_last(),
-                       F.col("row_text").asc()).limit(n)
+    keyed = df.select(F.col(f"`{sort_col}`").alias("_sort"), F.col(f"`{first}`").alias("_first"),
+                      *[F.col(f"`{c}`") for c in names])
+    order = [F.col("_sort").desc_nulls_last(), F.col("_first").asc_nulls_last()]
+    # At most n keys reach the driver.
+    top_keys = keyed.select("_sort", "_first").orderBy(*order).limit(n).collect()
+    if top_keys:
+        last = top_keys[-1]
+        s_col, f_col = F.col("_sort"), F.col("_first")
+        if last["_sort"] is None:
+            cand = s_col.isNotNull() | _not_after(f_col, last["_first"], desc=False)
+        else:
+            cand = (_not_after(s_col, last["_sort"], desc=True)
+                    & ~((s_col == F.lit(last["_sort"]))
+                        & ~_not_after(f_col, last["_first"], desc=False)))
+        keyed = keyed.where(cand)
+    cells = [render_cell(df, f, mask and is_sensitive(f.name, SENSITIVE_SQL)) for f in df.schema.fields]
+    rows = keyed.select("_sort", "_first", F.concat_ws("|", *cells).alias("row_text"))
+    top = rows.orderBy(*order, F.col("row_text").asc()).limit(n)
     # At most n rows remain, so numbering them in one window is bounded.
     return top.select(
         F.lit(table).alias("table_name"), F.lit("DATA").alias("row_type"),
-        (F.row_number().over(Window.orderBy(F.col("_sort").desc_nulls_last(),
-                                            F.col("_first").asc_nulls_last(),
-                                            F.col("row_text").asc())) + 2).cast("int").alias("seq"),
+        (F.row_number().over(Window.orderBy(*order, F.col("row_text").asc())) + 2)
+        .cast("int").alias("seq"),
         "row_text")
 
 
@@ -152,7 +199,7 @@ def _dump_heads(spark: SparkSession, tables: dict[str, DataFrame], names, sort_c
 
 
 def sample_dump(spark: SparkSession, tables: dict[str, DataFrame], out: str, n: int = DUMP_ROWS,
-                mask: bool = True, batch_size: int = BATCH_TABLES) -> DataFrame:
+                mask: bool = True, batch_size: int = BATCH_TABLES, workers: int = 8) -> DataFrame:
     """HEADER, SORTBY and the newest n DATA rows of every table as text rows.
 
     DATA rows are the n rows with the largest sort-column value (NULLs
@@ -166,8 +213,9 @@ def sample_dump(spark: SparkSession, tables: dict[str, DataFrame], out: str, n:
     for i in range(0, len(names), batch_size):
         chunk = names[i:i + batch_size]
         batch = _dump_heads(spark, tables, chunk, sort_cols)
-        for t in chunk:
-            batch = batch.unionByName(_dump_one(tables[t], t, sort_cols[t], n, mask))
+        parts = _in_parallel(lambda t: _dump_one(tables[t], t, sort_cols[t], n, mask), chunk, workers)
+        for part in parts:
+            batch = batch.unionByName(part)
         # A batch holds at most batch_size * (n + 2) rows: one file is enough.
         batch.coalesce(1).write.mode("append").parquet(out)
     return spark.read.parquet(out)
@@ -216,27 +264,6 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def _open(sources: dict) -> tuple[dict, list]:
-    opened, failed = {}, []
-    for name, src in sources.items():
-        try:
-            opened[name] = src() if callable(src) else src
-        except Exception:
-            failed.append(name)
-    return opened, failed
-
-
-def _in_parallel(fn, items, workers: int):
-    """Run one Spark job per item from a few driver threads, so many small
-    tables keep the cluster busy; results come back in item order."""
-    from concurrent.futures import ThreadPoolExecutor
-    items = list(items)
-    if workers <= 1 or len(items) <= 1:
-        return [fn(i) for i in items]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(fn, items))
-
-
 def export_samples(spark: SparkSession, sources: dict, out: str, n: int = EXPORT_ROWS,
                    mask: bool = True, workers: int = 8) -> DataFrame:
     """Write up to n rows of every table as ';'-separated CSV, one folder per

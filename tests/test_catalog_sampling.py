@@ -130,3 +130,21 @@ def test_cluster_conf_scales_with_input():
     big = cluster_conf(100 * 2**40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_dump_ties_and_nulls_at_the_boundary(spark):
+    import datetime as dt
+    # Made-up rows for the test: ties on the sort value, NULL sort values and NULL first values.
+    rows = [(i % 4 if i % 5 else None, dt.date(2026, 1, 1 + (i % 3)) if i % 7 else None, f"t{i % 2}")
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "id bigint, doc_date date, note string")
+    for n in (1, 5, 17, 59, 60, 100):
+        out = work_dir(spark, "dump-test") + "/rows"
+        got = [r.row_text for r in smp.sample_dump(spark, {"t": df}, out, n=n).where(
+            "row_type = 'DATA'").orderBy("seq").collect()]
+        texts = df.select(F.col("doc_date").alias("_sort"), F.col("id").alias("_first"),
+                          F.concat_ws("|", *[smp.render_cell(df, f, smp.is_sensitive(f.name, smp.SENSITIVE_SQL))
+                                             for f in df.schema.fields]).alias("row_text"))
+        want = [r.row_text for r in texts.orderBy(F.col("_sort").desc_nulls_last(), F.col("_first").asc_nulls_last(),
+                                                  "row_text").limit(n).collect()]
+        assert got == want, n
