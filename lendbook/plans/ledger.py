@@ -260,7 +260,9 @@ def export_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame
         exportable = postings_exportable(postings_enriched(in_range, accounts, sys_accounts), rules)
         todo = spark.createDataFrame([(d,) for d in todo_days], "pck_date date")
         rows = build_packets(spark, exportable, todo, kind, un_id, canonical_map)
-        (rows.repartition("pck_date").write.mode("overwrite")
+        # Rebalancing on the day lets adaptive execution split a day with very
+        # many lines over several tasks (and files) and merge small days.
+        (rows.hint("rebalance", "pck_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date").parquet(target))
     return (read_packets(spark, target)
             .where((F.col("pck_date") >= lit_date(b)) & (F.col("pck_date") <= lit_date(e))
