@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendbook.functions.core import SUM_MONEY, as_date, date_spine, lit_date
+from lendbook.operators.skew import SALTS, hot_keys, salted_join
 from lendbook.session import work_dir
 from lendbook.sources.tables import read_table
 
@@ -60,10 +61,23 @@ def accounts_enriched(accounts: DataFrame, sys_accounts: DataFrame) -> DataFrame
         "acc_id", "acc_code", "acc_from_reg_id", "sab_full_code", "sab_export_1c")
 
 
+def hot_accounts_of(postings: DataFrame, hot_accounts="detect") -> dict:
+    """Hot debit and credit accounts of the postings: found with one
+    aggregate ('detect', batch only), given as a dict of lists, or none."""
+    if hot_accounts == "detect":
+        return {} if postings.isStreaming else hot_keys(postings, ["kob_acc_dt", "kob_acc_kt"])
+    return dict(hot_accounts or {})
+
+
 def postings_enriched(postings: DataFrame, accounts: DataFrame,
-                      sys_accounts: DataFrame) -> DataFrame:
+                      sys_accounts: DataFrame, hot_accounts="detect",
+                      salts: int = SALTS) -> DataFrame:
     """Active postings with code, region and system-account fields of both
-    sides; postings whose accounts or system accounts are unknown drop out."""
+    sides; postings whose accounts or system accounts are unknown drop out.
+
+    Accounts that take part in a large share of the postings (the main cash
+    desk) are salted over ``salts`` join tasks on either side.
+    """
     acc = accounts_enriched(accounts, sys_accounts)
 
     def side(prefix: str, key: str) -> DataFrame:
@@ -74,10 +88,13 @@ def postings_enriched(postings: DataFrame, accounts: DataFrame,
                           F.col("sab_export_1c").alias(f"{prefix}_export"))
 
     active = postings.where(F.col("kob_ol_is_active") == 1).select(*POSTING_COLUMNS)
-    return (active.join(side("dt", "kob_acc_dt"), "kob_acc_dt", "inner")
-            .join(side("kt", "kob_acc_kt"), "kob_acc_kt", "inner")
-            .select(*POSTING_COLUMNS, "dt_acc_code", "dt_reg_id", "dt_sab_code", "dt_export",
-                    "kt_acc_code", "kt_reg_id", "kt_sab_code", "kt_export"))
+    hot = hot_accounts_of(active, hot_accounts)
+    joined = salted_join(active, side("dt", "kob_acc_dt"), "kob_acc_dt",
+                         hot.get("kob_acc_dt", []), salts)
+    joined = salted_join(joined, side("kt", "kob_acc_kt"), "kob_acc_kt",
+                         hot.get("kob_acc_kt", []), salts)
+    return joined.select(*POSTING_COLUMNS, "dt_acc_code", "dt_reg_id", "dt_sab_code", "dt_export",
+                         "kt_acc_code", "kt_reg_id", "kt_sab_code", "kt_export")
 
 
 def _true(c: Column) -> Column:
@@ -138,11 +155,15 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, day, prefix: str)
     for postings with either code under ``prefix`` (no export exclusion)."""
     codes = accounts.select("acc_id", "acc_code")
     day_rows = postings.where((F.col("kob_ol_date") == lit_date(as_date(day)))
-                              & (F.col("kob_ol_is_active") == 1))
-    joined = (day_rows.join(codes.select(F.col("acc_id").alias("kob_acc_dt"),
-                                         F.col("acc_code").alias("acc_dt")), "kob_acc_dt")
-              .join(codes.select(F.col("acc_id").alias("kob_acc_kt"),
-                                 F.col("acc_code").alias("acc_kt")), "kob_acc_kt"))
+                              & (F.col("kob_ol_is_active") == 1)).select(
+        "kob_id", "kob_acc_dt", "kob_acc_kt", "kob_summa")
+    hot = hot_accounts_of(day_rows)
+    joined = salted_join(day_rows, codes.select(F.col("acc_id").alias("kob_acc_dt"),
+                                                F.col("acc_code").alias("acc_dt")),
+                         "kob_acc_dt", hot.get("kob_acc_dt", []))
+    joined = salted_join(joined, codes.select(F.col("acc_id").alias("kob_acc_kt"),
+                                              F.col("acc_code").alias("acc_kt")),
+                         "kob_acc_kt", hot.get("kob_acc_kt", []))
     hit = joined.where(_true(F.col("acc_dt").startswith(prefix))
                        | _true(F.col("acc_kt").startswith(prefix)))
     return hit.groupBy("acc_dt", "acc_kt").agg(

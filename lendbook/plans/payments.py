@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lendbook.functions.core import MONEY, SUM_MONEY, payload_field
 from lendbook.operators.graph import reachable
 from lendbook.operators.relational import self_or_children
+from lendbook.operators.skew import salted_join
+from lendbook.plans.ledger import hot_accounts_of
 from lendbook.plans.loans_payment import RU
 from lendbook.sources.tables import read_table
 
@@ -251,8 +253,11 @@ def trace_ledger_postings(trace: DataFrame, postings: DataFrame, accounts: DataF
                          F.col("sab_full_code").alias("dt_sab_code"))
     kt_side = acc.select(F.col("acc_id").alias("kob_acc_kt"), F.col("acc_code").alias("kt_acc_code"),
                          F.col("sab_full_code").alias("kt_sab_code"))
-    return (trace.select("esm_id", "head_ol_id", "ol_id").join(p, "ol_id")
-            .join(dt_side, "kob_acc_dt").join(kt_side, "kob_acc_kt")
+    traced = trace.select("esm_id", "head_ol_id", "ol_id").join(p, "ol_id")
+    hot = hot_accounts_of(traced)
+    joined = salted_join(traced, dt_side, "kob_acc_dt", hot.get("kob_acc_dt", []))
+    joined = salted_join(joined, kt_side, "kob_acc_kt", hot.get("kob_acc_kt", []))
+    return (joined
             .select("esm_id", "head_ol_id", "ol_id", "kob_id", "kob_ol_is_active", "kob_ol_date",
                     "dt_acc_code", "kt_acc_code", "dt_sab_code", "kt_sab_code", "kob_summa",
                     "kob_summa_tax_dt", "kob_summa_tax_kt"))

@@ -31,3 +31,19 @@ def test_date_spine(spark):
     days = [r.day for r in date_spine(spark, "2026-02-27", "2026-03-02").collect()]
     assert days == [dt.date(2026, 2, 27), dt.date(2026, 2, 28), dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
     assert date_spine(spark, "2026-03-02", "2026-02-27").count() == 0
+
+
+def test_hot_keys_and_salted_join_equal_plain_join(spark):
+    from lendbook.operators.skew import hot_keys, salted_join
+    # A third of the rows share key 7; the rest spread over 500 keys, some NULL.
+    fact = spark.range(0, 6000).select(
+        F.col("id").alias("row"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 97 == 1, F.lit(None))
+        .otherwise(F.col("id") % 500).cast("bigint").alias("k"))
+    dim = spark.range(0, 450).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    hot = hot_keys(fact, ["k"], min_share=0.05)["k"]
+    assert len(hot) == 1
+    for how in ("inner", "left"):
+        plain = sorted((tuple(r) for r in fact.join(dim, "k", how).collect()), key=repr)
+        salted = sorted((tuple(r) for r in salted_join(fact, dim, "k", hot, salts=8, how=how).collect()), key=repr)
+        assert salted == plain
