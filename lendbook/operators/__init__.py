@@ -1,10 +1,12 @@
 """Reusable relational operators: best row per key, validity intervals,
-semi/anti joins, the row-or-children join, reachability and marker labels."""
+semi/anti joins, the row-or-children join, reachability, marker labels and
+salted joins for hot keys."""
 
 from lendbook.operators.relational import (anti, first_label, flag_exists, row_counter,
                                            self_or_children, semi, top1_per_key,
                                            valid_on)
 from lendbook.operators.graph import reachable
+from lendbook.operators.skew import hot_keys, salted_join
 
-__all__ = ["anti", "first_label", "flag_exists", "reachable", "row_counter", "self_or_children",
-           "semi", "top1_per_key", "valid_on"]
+__all__ = ["anti", "first_label", "flag_exists", "hot_keys", "reachable", "row_counter",
+           "salted_join", "self_or_children", "semi", "top1_per_key", "valid_on"]
