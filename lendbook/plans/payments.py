@@ -254,7 +254,9 @@ def trace_ledger_postings(trace: DataFrame, postings: DataFrame, accounts: DataF
     kt_side = acc.select(F.col("acc_id").alias("kob_acc_kt"), F.col("acc_code").alias("kt_acc_code"),
                          F.col("sab_full_code").alias("kt_sab_code"))
     traced = trace.select("esm_id", "head_ol_id", "ol_id").join(p, "ol_id")
-    hot = hot_accounts_of(traced)
+    # Hot accounts are found on the postings' two key columns (a narrow
+    # scan), not on the traced rows, so the trace join runs only once.
+    hot = hot_accounts_of(postings.select("kob_acc_dt", "kob_acc_kt"))
     joined = salted_join(traced, dt_side, "kob_acc_dt", hot.get("kob_acc_dt", []))
     joined = salted_join(joined, kt_side, "kob_acc_kt", hot.get("kob_acc_kt", []))
     return (joined
