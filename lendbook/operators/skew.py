@@ -21,20 +21,28 @@ SALTS = 16
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE) -> dict[str, list]:
-    """Values of each key column that hold at least ``min_share`` of the rows."""
+    """Values of each key column that hold at least ``min_share`` of the rows.
+
+    One aggregate counts every (column, value) pair and, under a marker
+    pair, all rows; the marker always ranks first, so the top of the counts
+    carries the total too, and at most ``1 / min_share`` values per column
+    can qualify.
+    """
     max_keys = int(1 / min_share)
-    total = df.count()
-    if total == 0:
-        return {k: [] for k in keys}
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("col"), F.col(k).cast("string").alias("val")) for k in keys])).alias("p"))
+    marker = "__all_rows__"
+    pairs = df.select(F.explode(F.array(
+        F.struct(F.lit(marker).alias("col"), F.lit("").alias("val")),
+        *[F.struct(F.lit(k).alias("col"), F.col(k).cast("string").alias("val")) for k in keys]))
+        .alias("p"))
     counts = (pairs.where(F.col("p.val").isNotNull())
               .groupBy(F.col("p.col").alias("col"), F.col("p.val").alias("val"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= F.lit(min_share * total)))
+              .agg(F.count(F.lit(1)).alias("n")))
+    top = counts.orderBy(F.col("n").desc()).limit(max_keys * len(keys) + 1).collect()
+    total = next((r.n for r in top if r.col == marker), 0)
     found = {k: [] for k in keys}
-    for r in counts.orderBy(F.col("n").desc()).limit(max_keys * len(keys)).collect():
-        found[r.col].append(r.val)
+    for r in top:
+        if r.col != marker and r.n >= min_share * total:
+            found[r.col].append(r.val)
     types = {f.name: f.dataType for f in df.schema.fields}
     return {k: [F.lit(v).cast(types[k]) for v in vals] for k, vals in found.items()}
 
