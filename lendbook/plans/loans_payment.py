@@ -258,12 +258,19 @@ def recommended_payment_by_branch(payments: DataFrame) -> DataFrame:
         F.count(F.when(F.col("recom_pay_sum") == 0, 1)).alias("zero_count"))
 
 
-def debt_breakdown(debt_lines: DataFrame, today=TODAY) -> DataFrame:
-    """Arrears-view debt lines with the days left until each due date."""
-    return debt_lines.where(F.col("mode") == 1).select(
+def debt_breakdown(debt_lines: DataFrame, today=TODAY, ordered: bool = False) -> DataFrame:
+    """Arrears-view debt lines with the days left until each due date.
+
+    ``ordered=True`` lists them by contract with undated lines first, then
+    by due date and line (a range-partitioned sort, for printing a listing).
+    """
+    out = debt_lines.where(F.col("mode") == 1).select(
         "k_id", "line_no", "sh_date",
         F.datediff(F.col("sh_date"), lit_date(as_date(today))).alias("days_left"),
         "zad_os", "zad_perc", "sh_calc_perc", "sh_calc_fine", "zad_kommis")
+    if ordered:
+        out = out.orderBy("k_id", F.col("sh_date").asc_nulls_first(), "line_no")
+    return out
 
 
 # ------------------------------------------------------- SQL table function

@@ -148,3 +148,15 @@ def test_dump_ties_and_nulls_at_the_boundary(spark):
         want = [r.row_text for r in texts.orderBy(F.col("_sort").desc_nulls_last(), F.col("_first").asc_nulls_last(),
                                                   "row_text").limit(n).collect()]
         assert got == want, n
+
+
+def test_source_listing_files_per_kind(spark, data_dir):
+    out = work_dir(spark, "listing-test") + "/listing"
+    listing = cat.sink_source_listing(cat.run_catalog_sources(spark, data_dir))
+    cat.write_source_listing(listing, out)
+    back = spark.read.text(out)
+    kinds = {r.kind for r in back.select("kind").distinct().collect()}
+    assert kinds == {r.kind for r in listing.select("kind").distinct().collect()}
+    text = "\n".join(r.value for r in back.where("kind = 'TRIGGER'").collect())
+    for r in listing.where("kind = 'TRIGGER'").limit(5).collect():
+        assert r.heading in text

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from lendbook.plans import loans_payment as lp
@@ -36,3 +38,15 @@ def test_table_function_matches_dataframe_job(spark, data_dir):
     second = calls.where(F.col("rep_date") == "2026-03-31").drop("rep_date")
     assert second.exceptAll(other).count() == 0 and other.exceptAll(second).count() == 0
     assert second.count() == tables[0].count()
+
+
+def test_debt_breakdown_lists_undated_lines_first(spark, data_dir):
+    lines = lp.debt_breakdown(lp.read_table(spark, data_dir, "debt_lines"), ordered=True).collect()
+    last = {}
+    for r in lines:
+        key = (r.sh_date is not None, r.sh_date or dt.date.min, r.line_no)
+        if r.k_id in last:
+            assert last[r.k_id] <= key
+        last[r.k_id] = key
+    ks = [r.k_id for r in lines]
+    assert ks == sorted(ks)
