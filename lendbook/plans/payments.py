@@ -63,11 +63,18 @@ def _method(method_raw: Column) -> Column:
     return F.when(F.col("db_id") == RU, F.lower(F.trim(method_raw))).otherwise(F.lit(""))
 
 
-def _fee(method: Column, fee_raw: Column) -> Column:
+def _fee(method: Column, fee_raw: Column, waiver_until=None) -> Column:
+    """Gateway fee: waived for the digital ruble (until ``waiver_until``
+    when given, by message time), else minus the payload fee for fee
+    projects, NULL for other projects."""
     blank = F.trim(fee_raw) == ""
     amount = F.when(blank, F.lit(0).cast(MONEY)).otherwise(F.trim(fee_raw).try_cast(MONEY))
     fee_project = F.col("esm_project").isin(*FEE_PROJECTS)
-    return (F.when(method == DIGITAL_RUBLE, F.lit(0).cast(MONEY))
+    waived = method == DIGITAL_RUBLE
+    if waiver_until is not None:
+        from lendbook.functions.core import as_date, lit_date
+        waived = waived & (F.to_date("esm_date") < lit_date(as_date(waiver_until)))
+    return (F.when(waived, F.lit(0).cast(MONEY))
             .when(fee_project, (-amount).cast(MONEY))
             .otherwise(F.lit(None).cast(MONEY)))
 
@@ -106,14 +113,15 @@ def _parsed(messages: DataFrame, kontract: DataFrame) -> DataFrame:
             .withColumn("method", _method(F.col("method_raw"))))
 
 
-def payment_fee(messages: DataFrame, kontract: DataFrame) -> DataFrame:
+def payment_fee(messages: DataFrame, kontract: DataFrame, waiver_until=None) -> DataFrame:
     """Fee, digital-ruble waiver and account kind of every message.
 
     The waiver zeroes the fee of digital-ruble payments but leaves the
-    account kind of a fee project unchanged.
+    account kind of a fee project unchanged; ``waiver_until`` ends it for
+    messages from that date on.
     """
     df = _parsed(messages, kontract)
-    fee = _fee(F.col("method"), F.col("fee_raw"))
+    fee = _fee(F.col("method"), F.col("fee_raw"), waiver_until)
     return df.select("esm_id", "method", fee.alias("fee"),
                      F.coalesce(fee != 0, F.lit(False)).alias("creates_fee_posting"),
                      _acc_kind().alias("acc_kind"))
@@ -131,13 +139,13 @@ ROUTING_COLUMNS = ["esm_id", "esm_trans_id", "method_raw", "fee_raw", "method",
                    "acc_kind", "skipped", "debit_account"]
 
 
-def payment_routing(messages: DataFrame, kontract: DataFrame) -> DataFrame:
+def payment_routing(messages: DataFrame, kontract: DataFrame, waiver_until=None) -> DataFrame:
     """Routing of every 'pay' message: parsed fields, fee, account kind and
     debit account.  Resent copies are routed separately."""
     df = _parsed(messages.where(F.col("esm_action") == "pay"), kontract)
     skipped, account = _route(F.col("method"))
     return df.select("esm_id", "esm_trans_id", "method_raw", "fee_raw", "method",
-                     _fee(F.col("method"), F.col("fee_raw")).alias("fee"),
+                     _fee(F.col("method"), F.col("fee_raw"), waiver_until).alias("fee"),
                      _acc_kind().alias("acc_kind"), skipped.alias("skipped"),
                      account.alias("debit_account"))
 

@@ -48,3 +48,11 @@ def test_event_code_lookup(spark):
     codes = spark.createDataFrame([(18, "1.8"), (19, "1.9.1"), (20, "2.0")], "id int, code string")
     assert ev.lookup_event_id(codes) == 19
     assert ev.lookup_event_id(codes, "3.") is None
+
+
+def test_active_credits_only(spark):
+    t = dt.datetime(2026, 5, 1, 10, 0)
+    changes = spark.createDataFrame([(1, "U", t, img(100), img(101))], schema_of("contdata_log"))
+    credits = spark.createDataFrame([(11, 7, 1), (12, 7, 0)], "bkc_id bigint, c_id bigint, is_active int")
+    assert sorted(r.bkc_id for r in ev.bureau_events(changes, credits, 19).collect()) == [11, 12]
+    assert [r.bkc_id for r in ev.bureau_events(changes, credits, 19, active_only=True).collect()] == [11]

@@ -40,3 +40,9 @@ def test_patterns(inferred):
     assert ("POLY", "polymorphic:x_object_kind=1", "CHILD") in got
     assert ("POLY", "polymorphic:x_object_kind=2", "PARENT") in got or \
         ("POLY", "polymorphic:x_object_kind=2", "TREE") in got
+
+
+def test_grouped_indexes(inferred):
+    _, _, pks, fks = inferred
+    grouped = {r.relation_name: r.columns for r in keys.catalog_indexes(pks, fks, grouped=True).collect()}
+    assert grouped["PARENT"] == ["p_id"] and "DUP" not in grouped

@@ -104,3 +104,16 @@ def test_routing_rerun_writes_the_same_table(spark, data_dir):
     again = spark.read.parquet(path).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
     assert len({r.esm_id for r in again}) == len(again)
+
+
+def test_waiver_end_date(spark):
+    contracts = [(1, "N1", 1, 1, 1, "ru.std.", 81001, dt.datetime(2024, 1, 1), Decimal("1"), None, None, None)]
+    k = spark.createDataFrame(contracts, schema_of("kontract"))
+    # Made-up gateway messages for the test: digital-ruble payments before and after the end date.
+    msgs = [(1, "T1", "pay", 1, "wirepay", 1, Decimal("1.00"), dt.datetime(2026, 12, 31, 23, 0), "MNT_PAYMENT_METHOD=cr\nMNT_FEE=2.00"),
+            (2, "T2", "pay", 1, "wirepay", 1, Decimal("1.00"), dt.datetime(2027, 1, 1, 0, 1), "MNT_PAYMENT_METHOD=cr\nMNT_FEE=2.00")]
+    m = spark.createDataFrame(msgs, schema_of("extsysmain"))
+    always = {r.esm_id: r.fee for r in pm.payment_fee(m, k).collect()}
+    until = {r.esm_id: (r.fee, r.acc_kind) for r in pm.payment_fee(m, k, waiver_until="2027-01-01").collect()}
+    assert always == {1: Decimal("0.00"), 2: Decimal("0.00")}
+    assert until == {1: (Decimal("0.00"), 2), 2: (Decimal("-2.00"), 2)}
