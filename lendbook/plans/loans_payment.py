@@ -16,6 +16,7 @@ adds nothing to a sum; a sum over no line is 0.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,17 +40,37 @@ ARREARS_NEXT_WINDOW = 10
 NEXT_FAR_DAYS = 20
 SURCHARGE_RATE = Decimal("0.02")
 
+
+@dataclass(frozen=True)
+class PaymentPolicy:
+    """Windows and rates of the recommended-payment branches.
+
+    ``horizon_short``: days ahead summed by the 'other' overdue branch;
+    ``horizon_long``: days ahead of the KZ/KG overdue branch;
+    ``arrears_next_window``: how near the next line must be for the RU
+    arrears branch to add it; ``next_far_days``: from how far off the KZ/KG
+    next instalment is not asked for; ``surcharge_rate``: KG surcharge.
+    """
+    horizon_short: int = HORIZON_SHORT
+    horizon_long: int = HORIZON_LONG
+    arrears_next_window: int = ARREARS_NEXT_WINDOW
+    next_far_days: int = NEXT_FAR_DAYS
+    surcharge_rate: Decimal = SURCHARGE_RATE
+
+
+DEFAULT_POLICY = PaymentPolicy()
+
 # Product-code tags of the insurance rule.
 INSURANCE_TAG = ".ipf."
 INSURANCE_OPT_OUT_TAG = ".ignore_insurance."
 
 
-def _surcharge(zad_perc: Column) -> Column:
-    """Kyrgyz 2% surcharge of one line, rounded to a whole unit."""
-    return round_unit(zad_perc * F.lit(SURCHARGE_RATE))
+def _surcharge(zad_perc: Column, policy: PaymentPolicy = DEFAULT_POLICY) -> Column:
+    """Kyrgyz surcharge (2% by default) of one line, rounded to a whole unit."""
+    return round_unit(zad_perc * F.lit(policy.surcharge_rate))
 
 
-def debt_summary(debt_lines: DataFrame, d) -> DataFrame:
+def debt_summary(debt_lines: DataFrame, d, policy: PaymentPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per contract with every conditional aggregate the branches use."""
     d = lit_date(as_date(d))
     sh = F.col("sh_date")
@@ -72,9 +93,9 @@ def debt_summary(debt_lines: DataFrame, d) -> DataFrame:
         F.count(F.when(m1, 1)).alias("m1_lines"),
         F.count(F.when(m1 & undated, 1)).alias("m1_undated"),
         F.min(F.when(m1, sh)).alias("m1_first_date"),
-        F.sum(F.when(m1 & within(HORIZON_SHORT), due)).alias("h_short"),
-        F.sum(F.when(m1 & within(HORIZON_LONG), due)).alias("h_long"),
-        F.sum(F.when(m1 & within(HORIZON_LONG), due + _surcharge(F.col("zad_perc"))))
+        F.sum(F.when(m1 & within(policy.horizon_short), due)).alias("h_short"),
+        F.sum(F.when(m1 & within(policy.horizon_long), due)).alias("h_long"),
+        F.sum(F.when(m1 & within(policy.horizon_long), due + _surcharge(F.col("zad_perc"), policy)))
         .alias("h_long_kg"),
         F.sum(F.when(m1, F.col("zad_os") + F.col("sh_calc_perc") + F.col("sh_calc_fine")
                      + F.col("zad_kommis"))).alias("whole_debt"),
@@ -109,8 +130,9 @@ def active_contracts_at_midnight(kontstate: DataFrame, day) -> DataFrame:
             .select(F.col("ks_from_k_id").alias("k_id")).distinct())
 
 
-def _contract_frame(kontract: DataFrame, debt_lines: DataFrame, d) -> DataFrame:
-    return kontract.join(debt_summary(debt_lines, d), "k_id", "left")
+def _contract_frame(kontract: DataFrame, debt_lines: DataFrame, d,
+                    policy: PaymentPolicy = DEFAULT_POLICY) -> DataFrame:
+    return kontract.join(debt_summary(debt_lines, d, policy), "k_id", "left")
 
 
 def _zero(c: Column) -> Column:
@@ -124,25 +146,25 @@ def _horizon(d) -> tuple[Column, Column]:
     return amount_short, amount_long
 
 
-def _next_instalment(d) -> tuple[Column, Column, Column]:
+def _next_instalment(d, policy: PaymentPolicy = DEFAULT_POLICY) -> tuple[Column, Column, Column]:
     d = lit_date(as_date(d))
     next_date = F.col("schedule_next_date")
     perc = F.col("schedule_next_perc")
-    kg_extra = F.when(F.col("db_id") == KG, _surcharge(perc)).otherwise(F.lit(0))
+    kg_extra = F.when(F.col("db_id") == KG, _surcharge(perc, policy)).otherwise(F.lit(0))
     next_amount = (F.col("schedule_next_os") + perc + kg_extra).cast(MONEY)
     restructured_kz = (F.col("db_id") == KZ) & F.coalesce(F.col("k_is_restruct") == 1, F.lit(False))
-    far = F.col("db_id").isin(KZ, KG) & (next_date >= F.date_add(d, NEXT_FAR_DAYS)) & ~restructured_kz
+    far = F.col("db_id").isin(KZ, KG) & (next_date >= F.date_add(d, policy.next_far_days)) & ~restructured_kz
     amount = _zero(F.when(far, F.lit(0).cast(MONEY)).otherwise(next_amount)).cast(MONEY)
     return next_date, next_amount, amount
 
 
-def _arrears(d) -> tuple[Column, ...]:
+def _arrears(d, policy: PaymentPolicy = DEFAULT_POLICY) -> tuple[Column, ...]:
     d = lit_date(as_date(d))
     body = _zero(F.col("body")).cast(MONEY)
     fine = _zero(F.col("fine")).cast(MONEY)
     next_date = F.col("arrears_next_date")
     next_sum = _zero(F.col("arrears_next_v")).cast(MONEY)
-    near = next_date.isNotNull() & (F.datediff(next_date, d) <= ARREARS_NEXT_WINDOW)
+    near = next_date.isNotNull() & (F.datediff(next_date, d) <= policy.arrears_next_window)
     amount = F.when(body > 0, body + fine + F.when(near, next_sum).otherwise(F.lit(0)))\
         .otherwise(fine + next_sum).cast(MONEY)
     return body, fine, next_date, next_sum, amount
@@ -162,18 +184,20 @@ def _insurance(active_flag: Column, enabled: bool) -> Column:
 # ----------------------------------------------------------------- jobs
 
 
-def pay_horizon(kontract: DataFrame, debt_lines: DataFrame, d=REPORT_DATE) -> DataFrame:
+def pay_horizon(kontract: DataFrame, debt_lines: DataFrame, d=REPORT_DATE,
+                policy: PaymentPolicy = DEFAULT_POLICY) -> DataFrame:
     """Everything owed within 9 and 20 days of d (KG adds its surcharge to the
     20-day figure)."""
     short, long_ = _horizon(d)
-    return _contract_frame(kontract, debt_lines, d).select(
+    return _contract_frame(kontract, debt_lines, d, policy).select(
         "k_id", short.alias("amount_9"), long_.alias("amount_20"))
 
 
-def pay_next_instalment(kontract: DataFrame, debt_lines: DataFrame, d=REPORT_DATE) -> DataFrame:
+def pay_next_instalment(kontract: DataFrame, debt_lines: DataFrame, d=REPORT_DATE,
+                        policy: PaymentPolicy = DEFAULT_POLICY) -> DataFrame:
     """Next scheduled instalment and what the next-instalment branch asks for."""
-    next_date, next_amount, amount = _next_instalment(d)
-    return _contract_frame(kontract, debt_lines, d).select(
+    next_date, next_amount, amount = _next_instalment(d, policy)
+    return _contract_frame(kontract, debt_lines, d, policy).select(
         "k_id", next_date.alias("next_date"), next_amount.alias("next_amount"),
         amount.alias("amount"))
 
@@ -186,10 +210,11 @@ def pay_terminated(kontract: DataFrame, debt_lines: DataFrame, operlist: DataFra
         "k_id", _zero(F.col("whole_debt")).cast(MONEY).alias("amount"))
 
 
-def pay_arrears(kontract: DataFrame, debt_lines: DataFrame, d=REPORT_DATE) -> DataFrame:
+def pay_arrears(kontract: DataFrame, debt_lines: DataFrame, d=REPORT_DATE,
+                policy: PaymentPolicy = DEFAULT_POLICY) -> DataFrame:
     """Russian arrears rule: overdue body and penalty, plus a near instalment."""
-    body, fine, next_date, next_sum, amount = _arrears(d)
-    return _contract_frame(kontract, debt_lines, d).select(
+    body, fine, next_date, next_sum, amount = _arrears(d, policy)
+    return _contract_frame(kontract, debt_lines, d, policy).select(
         "k_id", body.alias("body"), fine.alias("fine"), next_date.alias("next_date"),
         next_sum.alias("next_sum"), amount.alias("amount"))
 
@@ -206,7 +231,8 @@ def pay_insurance_addon(kontract: DataFrame, kontstate: DataFrame, today=TODAY,
 
 def recommended_payment(kontract: DataFrame, debt_lines: DataFrame, kontstate: DataFrame,
                         operlist: DataFrame, d=REPORT_DATE, today=TODAY,
-                        insurance: bool = True) -> DataFrame:
+                        insurance: bool = True,
+                        policy: PaymentPolicy = DEFAULT_POLICY) -> DataFrame:
     """Recommended payment for every contract: branch and amount.
 
     The first matching branch wins: KZ/KG overdue ``horizon20``; KZ/KG
@@ -217,12 +243,12 @@ def recommended_payment(kontract: DataFrame, debt_lines: DataFrame, kontstate: D
     dd = lit_date(as_date(d))
     term = terminated_contracts(kontract, operlist, d).withColumn("_terminated", F.lit(True))
     active = active_contracts_at_midnight(kontstate, today).withColumn("_active", F.lit(True))
-    frame = (_contract_frame(kontract, debt_lines, d)
+    frame = (_contract_frame(kontract, debt_lines, d, policy)
              .join(active, "k_id", "left")
              .join(term, "k_id", "left"))
     short, long_ = _horizon(d)
-    _, _, next_amount = _next_instalment(d)
-    *_, arrears_amount = _arrears(d)
+    _, _, next_amount = _next_instalment(d, policy)
+    *_, arrears_amount = _arrears(d, policy)
     whole = _zero(F.col("whole_debt"))
 
     kzkg = F.col("db_id").isin(KZ, KG)

@@ -80,3 +80,18 @@ def results(spark):
 def test_recommended_payment_case(results, case):
     expected = CASES[case - 1][-1]
     assert results[case].recom_pay_sum == Decimal(expected), results[case]
+
+
+def test_policy_windows_are_arguments(spark):
+    # One RU contract: an overdue line and a line due in 12 days.
+    k = spark.createDataFrame([(1, "N-1", 1, 1, 1, "ru.", RU, dt.datetime(2024, 1, 1), Decimal("1"), None, None, None)],
+                              schema_of("kontract"))
+    dl = spark.createDataFrame([(1, 1, 1, D - dt.timedelta(days=5), *[Decimal(x) for x in (1000, 100, 110, 7, 3)]),
+                                (1, 1, 2, D + dt.timedelta(days=12), *[Decimal(x) for x in (500, 25, 10, 0, 2)])],
+                               schema_of("debt_lines"))
+    ks = spark.createDataFrame([], schema_of("kontstate"))
+    ol = spark.createDataFrame([], schema_of("operlist"))
+    default = lp.recommended_payment(k, dl, ks, ol, D, dt.date(2026, 7, 15)).first().recom_pay_sum
+    wider = lp.recommended_payment(k, dl, ks, ol, D, dt.date(2026, 7, 15),
+                                   policy=lp.PaymentPolicy(arrears_next_window=12)).first().recom_pay_sum
+    assert (default, wider) == (Decimal("1120.00"), Decimal("1647.00"))
