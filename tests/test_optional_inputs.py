@@ -111,3 +111,25 @@ def test_effective_tax_flag(spark):
     got = {r.acc_id: (r.effective_tax_kind, r.misses_wanted) for r in
            lg.tax_kind_effective(accounts, sys_acc, bal, wanted=1).collect()}
     assert got == {1: (0, True), 2: (1, False), 3: (0, True)}
+
+
+def test_report_people_officers_and_region(spark):
+    k, ks, kal, kc = _report_inputs(spark)
+    # Made-up people for the test: two clients and two officers, one of them not working.
+    clients = spark.createDataFrame([(100, "Client A", dt.date(1980, 1, 2), 5), (200, "Client B", None, 6),
+                                     (900, "Officer X", None, None), (901, "Officer Y", None, None)],
+                                    "c_id bigint, c_name_fio string, c_birth_date date, c_citizen bigint")
+    refdata = spark.createDataFrame([(5, "RU")], "rd_id bigint, rd_name string")
+    officers = spark.createDataFrame([(900, 1010200, dt.date(2020, 1, 1), dt.date(2100, 1, 1), 1, 1),
+                                      (901, 1010200, dt.date(2020, 1, 1), dt.date(2100, 1, 1), 1, 0)],
+                                     "ps_from_c_id bigint, ps_from_reg_id int, ps_date_begin date, "
+                                     "ps_date_end date, ps_status int, ps_is_working int")
+    scores = spark.createDataFrame([(100, 7.5)], "c_id bigint, point double")
+    regions = spark.createDataFrame([(1010200, "North"), (1010200, "North"), (1010100, "Head")],
+                                    "reg_unicode int, reg_name string")
+    rows = lb.closed_clients_report(k, ks, kal, kc, D, officers=officers, clients=clients, refdata=refdata,
+                                    scores=scores, regions=regions).collect()
+    assert [(r.c_id, r.c_name_fio, r.citizen, r.c_point, r.kf_officer_name, r.kf_region_name, r.counter)
+            for r in rows] == [(100, "Client A", "RU", 7.5, "Officer X", "North", 1)]
+    plain = lb.closed_clients_report(k, ks, kal, kc, D).collect()
+    assert sorted(r.c_id for r in plain) == [100, 200] and all(r.c_name_fio is None for r in plain)
