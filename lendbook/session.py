@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,11 +62,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for a job's own files."""
-    base = checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:") or "://" in base:
-        import uuid
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def cluster_conf(input_bytes: int, total_cores: int,
