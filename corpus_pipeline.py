@@ -40,10 +40,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that occur again; a document of which nothing is left goes.
-    Parts of a character that a cut leaves behind go too."""
+    Parts of a character that a cut leaves behind go too, and with them any
+    replacement characters of that document."""
     left = remove_repeated_text(docs)
-    text = F.when(F.col("n_removed") == 0, F.decode("kept", "UTF-8")).otherwise(
-        F.replace(F.decode(F.col("kept"), "UTF-8"), F.lit("�"), F.lit("")))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") == 0, text).otherwise(F.replace(text, F.lit("�"), F.lit("")))
     return (left.withColumn("text", text).where("n_removed = 0 or trim(text) != ''")
             .withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
                         .otherwise(F.char_length("text").cast("long")))
