@@ -9,8 +9,9 @@ losing a pair of similarity ``t`` or more:
   nowhere else has no partner, and most documents end there.
 * The others are only multiplied over their rarest columns, one more than that
   number, as any partner shares one of them.
-* Two documents have at most as many n-grams in common as the one with fewer
-  repeated n-grams has of these; that must be enough for both sizes.
+* Of the columns that two documents share, the rarest comes first in both.  No
+  more n-grams than each has from there on can be common; that must be enough
+  for both sizes.
 
 One ``pivot`` stands for each column: every row is compared with it first.
 Where a group of near copies shares the column, that already links the group,
@@ -196,30 +197,31 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min("id").alias("id"), F.first("alone").alias("alone"),
         F.first("grams").alias("grams"), F.first("rare").alias("rare")), "ngram-sets")
 
-    cells = sets.select("id", "size", (F.col("size") - F.col("alone")).alias("shared"), (F.col("alone") / F.col("size")).alias("own"),
-                        F.explode("rare").alias("gram"))
+    cells = (sets.select("id", "size", "alone", F.posexplode("rare").alias("place", "gram"))
+             .select("id", "size", "gram", (F.col("alone") / F.col("size")).alias("own"),
+                     (F.col("size") - F.col("alone") - F.col("place")).alias("left")))
     # The pivot of a column is the document with the smallest share of n-grams of its own:
     # of near copies, the text that the others were made from.
     pivots = (cells.groupBy("gram").agg(F.min(F.struct("own", "id")).alias("best"),
                                         F.count("*").alias("n"))
               .where("n > 1").select("gram", F.col("best.id").alias("b")))
-    near = cells.join(pivots, "gram").select("gram", F.col("id").alias("a"), "b", "size", "shared")
+    near = cells.join(pivots, "gram").select("gram", F.col("id").alias("a"), "b", "size", "left")
     first = stored(_overlaps(near.where("a != b").select("a", "b").distinct(), sets), "ngram-pairs")
 
     # Rows that the pivot didn't link meet those whose distance to it is close enough.
     slack = 1 - percent / 100 + 1e-9
     away = 1 - F.col("both") / F.col("any")
     placed = (near.join(first, ["a", "b"], "left")
-              .select("gram", "a", "size", "shared", F.coalesce(_linked(percent), F.lit(True)).alias("linked"),
+              .select("gram", "a", "size", "left", F.coalesce(_linked(percent), F.lit(True)).alias("linked"),
                       F.coalesce(away, F.lit(0.0)).alias("away"))
               .withColumn("band", F.floor(F.col("away") / slack)))
     open_rows = placed.where("not linked").select(
         "gram", F.col("a").alias("x"), F.col("size").alias("size_x"),
-        F.col("shared").alias("shared_x"), F.col("away").alias("away_x"),
+        F.col("left").alias("left_x"), F.col("away").alias("away_x"),
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
     rest = (open_rows.join(placed, ["gram", "band"])
             .where((F.col("x") != F.col("a")) & (F.abs(F.col("away") - F.col("away_x")) <= slack)
-                   & (F.least("shared", "shared_x") * (100 + percent)
+                   & (F.least("left", "left_x") * (100 + percent)
                       >= (F.col("size") + F.col("size_x")) * percent))
             .select(F.greatest("x", "a").alias("a"), F.least("x", "a").alias("b")).distinct())
     second = _overlaps(rest, sets)
