@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendbook.llm.text_arrays import pieces, run_hashes, text_buffers, word_hashes
+from lendbook.llm.text_arrays import pieces, run_hashes, slices, text_buffers, word_hashes
 
 ITEMS = 20_000  # looked for in one pass over the documents
 MIN_WORDS = 5
@@ -157,7 +157,7 @@ def _find(index: ItemIndex):
         return d[new], index.ids[i[new]], distance[new], s[new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             data, offsets = text_buffers(batch.column(1))
             for low, high in pieces(offsets):
                 hashes, first = word_hashes(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])

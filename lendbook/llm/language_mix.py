@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType
 
-from lendbook.llm.text_arrays import LOWER, pieces, text_buffers, words
+from lendbook.llm.text_arrays import LOWER, pieces, slices, text_buffers, words
 
 BINS = 1 << 15
 TEXTS_PER_LANGUAGE = 3000  # about as many labelled texts are learned from, at most
@@ -156,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, "und"], object)
-        for batch in batches:
+        for batch in slices(batches, 0):
             data, offsets = text_buffers(batch.column(0))
             shares = [mixtures(model, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                       for a, b in pieces(offsets)]

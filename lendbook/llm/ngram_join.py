@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 from lendbook.llm.components import connected_components
 from lendbook.llm.packed import grouped, pack, unpack
 from lendbook.llm.stored import stored
-from lendbook.llm.text_arrays import HASH_BITS, mix, pieces, shingle_sets, text_buffers
+from lendbook.llm.text_arrays import HASH_BITS, mix, pieces, shingle_sets, slices, text_buffers
 
 BLOCK_BITS = 10
+BATCH_BYTES = 16 << 20  # text whose n-grams are cut into blocks together
 _HEADER = -1
 _KEY_BITS = 32  # of an n-gram within its block of columns
 
@@ -47,46 +48,45 @@ def _incidence(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         serial = 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1 << 16):
-                batch = whole.slice(at, 1 << 16)
-                data, offsets = text_buffers(batch.column(1))
-                sizes = np.zeros(batch.num_rows, np.int64)
-                digests = np.zeros(batch.num_rows, np.uint64)
-                values, rows = [], []
-                for first, end in pieces(offsets):
-                    v, o = shingle_sets(data[offsets[first]:offsets[end]],
-                                        offsets[first:end + 1] - offsets[first], width)
-                    sizes[first:end] = np.diff(o)
-                    sums = np.concatenate([[0], np.cumsum(mix(v + np.uint64(1)), dtype=np.uint64)])
-                    digests[first:end] = sums.astype(np.uint64)[o[1:]] - sums.astype(np.uint64)[o[:-1]]
-                    values.append(v)
-                    rows.append(np.repeat(np.arange(first, end, dtype=np.uint16), np.diff(o)))
-                values = np.concatenate(values) if values else np.zeros(0, np.uint64)
-                rows = np.concatenate(rows) if rows else np.zeros(0, np.uint16)
-                block = (values >> np.uint64(HASH_BITS - BLOCK_BITS)).astype(np.uint16)
-                order = np.argsort(block, kind="stable")
-                block = block[order]
-                keys = (values[order] >> np.uint64(HASH_BITS - BLOCK_BITS - _KEY_BITS)).astype(np.uint32)
-                bounds = np.searchsorted(block, np.arange((1 << BLOCK_BITS) + 1))
-                used = np.flatnonzero(np.diff(bounds))
-                cuts = np.append(bounds[used], len(keys))
-                ids = batch.column(0).cast(pa.int64())
-                header = np.stack([ids.fill_null(0).to_numpy(zero_copy_only=False), sizes,
-                                   digests.view(np.int64), np.asarray(ids.is_null()).astype(np.int64)])
-                number = (task << 32) | serial
-                serial += 1
-                names = ["batch", "block", "keys", "rows"]
+        for batch in slices(batches, 1, BATCH_BYTES):
+            data, offsets = text_buffers(batch.column(1))
+            sizes = np.zeros(batch.num_rows, np.int64)
+            digests = np.zeros(batch.num_rows, np.uint64)
+            values, rows = [], []
+            for first, end in pieces(offsets):
+                v, o = shingle_sets(data[offsets[first]:offsets[end]],
+                                    offsets[first:end + 1] - offsets[first], width)
+                sizes[first:end] = np.diff(o)
+                sums = np.zeros(len(v) + 1, np.uint64)
+                np.cumsum(mix(v + np.uint64(1)), out=sums[1:])
+                digests[first:end] = sums[o[1:]] - sums[o[:-1]]
+                values.append(v)
+                rows.append(np.repeat(np.arange(first, end, dtype=np.uint16), np.diff(o)))
+            values = np.concatenate(values) if values else np.zeros(0, np.uint64)
+            rows = np.concatenate(rows) if rows else np.zeros(0, np.uint16)
+            block = (values >> np.uint64(HASH_BITS - BLOCK_BITS)).astype(np.uint16)
+            order = np.argsort(block, kind="stable")
+            block = block[order]
+            keys = (values[order] >> np.uint64(HASH_BITS - BLOCK_BITS - _KEY_BITS)).astype(np.uint32)
+            bounds = np.searchsorted(block, np.arange((1 << BLOCK_BITS) + 1))
+            used = np.flatnonzero(np.diff(bounds))
+            cuts = np.append(bounds[used], len(keys))
+            ids = batch.column(0).cast(pa.int64())
+            header = np.stack([ids.fill_null(0).to_numpy(zero_copy_only=False), sizes,
+                               digests.view(np.int64), np.asarray(ids.is_null()).astype(np.int64)])
+            number = (task << 32) | serial
+            serial += 1
+            names = ["batch", "block", "keys", "rows"]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), pa.array([_HEADER], pa.int32()),
+                pa.array([header.tobytes()], pa.binary()), pa.array([b""], pa.binary())], names)
+            for k in range(0, len(used), 256):
+                part = used[k:k + 256]
+                low, high = cuts[k], cuts[k + len(part)]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([number], pa.int64()), pa.array([_HEADER], pa.int32()),
-                    pa.array([header.tobytes()], pa.binary()), pa.array([b""], pa.binary())], names)
-                for k in range(0, len(used), 256):
-                    part = used[k:k + 256]
-                    low, high = cuts[k], cuts[k + len(part)]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(part), number), pa.int64()), pa.array(part, pa.int32()),
-                        pack(keys[low:high], cuts[k:k + len(part) + 1] - low),
-                        pack(rows[order[low:high]], cuts[k:k + len(part) + 1] - low)], names)
+                    pa.array(np.full(len(part), number), pa.int64()), pa.array(part, pa.int32()),
+                    pack(keys[low:high], cuts[k:k + len(part) + 1] - low),
+                    pack(rows[order[low:high]], cuts[k:k + len(part) + 1] - low)], names)
 
     return run
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendbook.llm.run_index import suffix_order
-from lendbook.llm.text_arrays import text_buffers
+from lendbook.llm.text_arrays import slices
 from lendbook.llm.token_files import id_type
 from lendbook.llm.word_cache import WordCache
 
@@ -212,15 +212,8 @@ def _with_column(df: DataFrame, text: str, name: str, kind: str, convert) -> Dat
     kept = [c for c in df.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            _, offsets = text_buffers(whole.column(len(kept)))
-            low = 0
-            while low < whole.num_rows:
-                high = max(int(np.searchsorted(offsets, offsets[low] + _PART_TEXT, side="right")) - 1, low + 1)
-                part = whole.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], convert(part.columns[-1])], [*kept, name])
-                low = high
+        for batch in slices(batches, len(kept), _PART_TEXT):
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], convert(batch.columns[-1])], [*kept, name])
 
     schema = df.select(*[f"`{c}`" for c in kept]).schema.add(name, kind)
     return df.select(*[f"`{c}`" for c in kept], f"`{text}`").mapInArrow(run, schema)

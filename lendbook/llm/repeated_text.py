@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lendbook.llm.packed import grouped, pack, unpack
 from lendbook.llm.run_index import occurs_again
 from lendbook.llm.stored import stored
-from lendbook.llm.text_arrays import SpanHash, mix, pieces, text_buffers
+from lendbook.llm.text_arrays import SpanHash, mix, pieces, slices, text_buffers
 
 ANCHOR_BYTES = 64
 INDEX_BYTES = 256 << 10  # text of one index, unless a single anchor has more
@@ -35,6 +35,7 @@ CROWD = 20_000  # different stretches around one anchor from which they are deal
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
 _CROWD_SPLIT = 16  # string starts that then stay together
 _BLOCK_BITS = 8
+BATCH_BYTES = 16 << 20  # text that reports its hashes together
 _REPEATED, _SOURCE, _OPEN, _CROWDED = 1, 2, 4, 8
 
 _STRETCH = np.dtype([("doc", "<u2"), ("first", "<i4"), ("starts", "<i2"), ("anchor", "<i2"),
@@ -80,40 +81,38 @@ def _report(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, serial = TaskContext.get().partitionId(), 0
         names = ["batch", "block", "base", "anchors", "texts", "often"]
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1 << 16):
-                batch = whole.slice(at, 1 << 16)
-                data, offsets = text_buffers(batch.column(1))
-                parts = []
-                for a, b in pieces(offsets):
-                    found = _stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
-                    if found:
-                        parts.append((found[0] + a, *found[1:]))
-                if not parts:
-                    continue
-                doc, first, starts, place, anchor, text = (np.concatenate(x) for x in zip(*parts))
-                order = np.lexsort((text, anchor))
-                a, t = anchor[order], text[order]
-                fresh = np.ones(len(a), bool)
-                fresh[1:] = (a[1:] != a[:-1]) | (t[1:] != t[:-1])
-                heads = np.flatnonzero(fresh)
-                own = np.zeros(len(a), _STRETCH)
-                own["doc"], own["first"], own["starts"], own["anchor"] = doc, first, starts, place
-                own["entry"][order] = np.cumsum(fresh) - 1
-                number = (task << 32) | serial
-                serial += 1
-                keys = batch.column(0).to_numpy()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([number], pa.int64()), pa.array([-1], pa.int32()), pa.array([0], pa.int64()),
-                    pa.array([keys.astype(np.int64).tobytes()]), pa.array([own.tobytes()]),
-                    pa.array([b""])], names)
-                a, t = a[heads], t[heads]
-                often = np.diff(np.append(heads, len(fresh))) > 1
-                bounds = np.searchsorted(a >> np.uint64(64 - _BLOCK_BITS), np.arange((1 << _BLOCK_BITS) + 1))
-                blocks = len(bounds) - 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(blocks, number)), pa.array(np.arange(blocks), pa.int32()),
-                    pa.array(bounds[:-1]), pack(a, bounds), pack(t, bounds), pack(often, bounds)], names)
+        for batch in slices(batches, 1, BATCH_BYTES):
+            data, offsets = text_buffers(batch.column(1))
+            parts = []
+            for a, b in pieces(offsets):
+                found = _stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
+                if found:
+                    parts.append((found[0] + a, *found[1:]))
+            if not parts:
+                continue
+            doc, first, starts, place, anchor, text = (np.concatenate(x) for x in zip(*parts))
+            order = np.lexsort((text, anchor))
+            a, t = anchor[order], text[order]
+            fresh = np.ones(len(a), bool)
+            fresh[1:] = (a[1:] != a[:-1]) | (t[1:] != t[:-1])
+            heads = np.flatnonzero(fresh)
+            own = np.zeros(len(a), _STRETCH)
+            own["doc"], own["first"], own["starts"], own["anchor"] = doc, first, starts, place
+            own["entry"][order] = np.cumsum(fresh) - 1
+            number = (task << 32) | serial
+            serial += 1
+            keys = batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), pa.array([-1], pa.int32()), pa.array([0], pa.int64()),
+                pa.array([keys.astype(np.int64).tobytes()]), pa.array([own.tobytes()]),
+                pa.array([b""])], names)
+            a, t = a[heads], t[heads]
+            often = np.diff(np.append(heads, len(fresh))) > 1
+            bounds = np.searchsorted(a >> np.uint64(64 - _BLOCK_BITS), np.arange((1 << _BLOCK_BITS) + 1))
+            blocks = len(bounds) - 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(blocks, number)), pa.array(np.arange(blocks), pa.int32()),
+                pa.array(bounds[:-1]), pack(a, bounds), pack(t, bounds), pack(often, bounds)], names)
 
     return run
 
@@ -194,7 +193,7 @@ def _texts(length: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             data, offsets = text_buffers(batch.column(1))
             asked, bounds = unpack(batch.column(2), "<i4")
             asked, bounds = asked.reshape(-1, 4), bounds // 4
@@ -288,7 +287,7 @@ def _cut(length: int):
     """Take the marked strings out of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             data, offsets = text_buffers(batch.column(1))
             change = np.zeros(len(data) + 1, np.int32)
             spans, bounds = unpack(batch.column(2), "<i4")

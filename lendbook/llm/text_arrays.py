@@ -8,7 +8,7 @@ document forms a piece of its own, so nothing is ever cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +47,20 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int = 4 << 20
+           ) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``most_bytes`` of text each, so that memory doesn't
+    depend on how long the documents are that happen to come together."""
+    for whole in batches:
+        _, offsets = text_buffers(whole.column(column))
+        low = 0
+        while low < whole.num_rows:
+            high = int(np.searchsorted(offsets, offsets[low] + most_bytes, side="right")) - 1
+            high = min(max(high, low + 1), low + (1 << 16), whole.num_rows)
+            yield whole.slice(low, high - low)
+            low = high
+
+
 def pieces(offsets: np.ndarray, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
     """Runs of documents (first, end) of about ``piece_bytes`` bytes each."""
     first, n = 0, len(offsets) - 1

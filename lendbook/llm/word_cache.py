@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from itertools import islice
 
-MAX_WORDS = 600_000  # in each of two generations; words in use move to the younger one
+MAX_WORDS = 300_000  # in each of two generations; words in use move to the younger one
 
 
 class _Words(dict):
