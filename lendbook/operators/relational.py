@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendbook.session import work_dir
+
 
 def valid_on(d: Column, begin: Column, end: Column) -> Column:
     """``d BETWEEN begin AND end``; a NULL bound never matches."""
@@ -86,15 +88,21 @@ def row_counter(df: DataFrame, order: Sequence[str], name: str = "counter") -> D
     A window without partitioning would move every row into one task, so
     the rows are range-partitioned on the order instead, numbered within
     each partition, and shifted by the row counts of the partitions before
-    it (one small row per partition, joined back by partition id).
+    it (one small row per partition, joined back by partition id).  The
+    partitioned rows are stored first: range bounds are sampled anew each time
+    a plan runs, so counts and numbers must come from the same partitioning.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    spark = df.sparkSession
+    path = work_dir(spark, "numbered")
+    (df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+     .write.parquet(path))
+    ranged = spark.read.parquet(path)
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1))).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_pid")
+    return (local.join(offsets, "_pid")
             .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("int"))
             .drop("_pid", "_rn", "_off"))

@@ -41,21 +41,26 @@ def _kind(dt: T.DataType) -> str:
     return "complex"
 
 
-def required_columns(path: str) -> set[str]:
-    """Columns a Parquet file declares required (Spark reports every file
-    column as nullable, so the footer is consulted; empty when unreadable)."""
-    try:
-        import glob
-        import os
-
-        import pyarrow.parquet as pq
-        local = path[5:] if path.startswith("file:") else path
-        files = [local] if os.path.isfile(local) else sorted(glob.glob(f"{local}/*.parquet"))
-        if not files:
-            return set()
-        return {f.name for f in pq.read_schema(files[0]) if not f.nullable}
-    except Exception:
+def required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that a stored table declares required.
+
+    Spark reports every file column as nullable, so the footer of one file is
+    read, through Hadoop's file systems, as the table may lie in any of them.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(conf).listStatus(place)
+    names = sorted(f.getPath().toString() for f in files if f.getPath().getName().endswith(".parquet"))
+    if not names:
         return set()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(names[0]), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().toString() == "REQUIRED"}
+    finally:
+        reader.close()
 
 
 def table_columns(spark: SparkSession, tables: dict[str, DataFrame],
@@ -238,12 +243,13 @@ def catalog_type_names(columns: DataFrame) -> DataFrame:
 
 
 def lender_tables(spark: SparkSession, base_dir: str, names=TABLES) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base_dir, n) for n in names}
+    """The tables with the columns that their files hold."""
+    return {n: read_table(spark, base_dir, n, declared=False) for n in names}
 
 
 def lender_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = lender_tables(spark, base_dir)
-    required = {n: required_columns(table_path(base_dir, n)) for n in tables}
+    required = {n: required_columns(spark, table_path(base_dir, n)) for n in tables}
     return table_columns(spark, tables, required)
 
 

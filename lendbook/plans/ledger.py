@@ -241,7 +241,7 @@ def build_packets(spark: SparkSession, exportable: DataFrame, days: DataFrame, k
 
 
 def read_packets(spark: SparkSession, path: str) -> DataFrame:
-    """The packet table (headers and lines partitioned by ``pck_date``), or
+    """The packet table (headers and lines partitioned by ``pck_date`` and ``pck_kind``), or
     an empty frame when it has not been written yet."""
     from pyspark.sql.types import StructType
     schema = StructType.fromDDL(PACKET_SCHEMA)
@@ -261,9 +261,9 @@ def export_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame
     """Build the daily accounting export of [begin, end] into ``target``.
 
     Days whose packet is valid are kept; invalid, NULL-flagged or missing
-    days are rebuilt whole: header and lines of a day live in the same
-    ``pck_date`` partition, and a dynamic partition overwrite replaces exactly
-    the rebuilt days.  The overwrite stages its files and swaps whole
+    days are rebuilt whole: header and lines of a day and packet kind live in
+    one partition, and a dynamic partition overwrite replaces exactly the
+    rebuilt days of this kind.  The overwrite stages its files and swaps whole
     partitions on commit, so a stopped run leaves no half-written day and a
     rerun rebuilds only what is still missing or invalid.  Returns the
     packet rows of the range as stored after the run.
@@ -284,7 +284,7 @@ def export_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame
         # Rebalancing on the day lets adaptive execution split a day with very
         # many lines over several tasks (and files) and merge small days.
         (rows.hint("rebalance", "pck_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date").parquet(target))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date", "pck_kind").parquet(target))
     return (read_packets(spark, target)
             .where((F.col("pck_date") >= lit_date(b)) & (F.col("pck_date") <= lit_date(e))
                    & (F.col("pck_kind") == kind))

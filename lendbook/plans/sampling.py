@@ -10,6 +10,7 @@ be read is recorded and the others continue.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Iterable
 
@@ -22,6 +23,8 @@ from lendbook.session import work_dir
 from lendbook.sources.sinks import write_csv
 from lendbook.sources.tables import TABLES
 
+log = logging.getLogger(__name__)
+
 # Column-name fragments that mark personal or financial data in the text
 # dump (matched as case-insensitive substrings).
 SENSITIVE_SQL = (
@@ -131,7 +134,8 @@ def _open(sources: dict) -> tuple[dict, list]:
     for name, src in sources.items():
         try:
             opened[name] = src() if callable(src) else src
-        except Exception:
+        except Exception as error:
+            log.warning("table %s cannot be opened: %s", name, error)
             failed.append(name)
     return opened, failed
 
@@ -147,12 +151,18 @@ def _in_parallel(fn, items, workers: int):
         return list(pool.map(fn, items))
 
 
-def _not_after(key: Column, bound, desc: bool) -> Column:
+def _bound(text, field: T.StructField) -> Column | None:
+    """A sort key as a literal of its column's own type.  It travels as text, as
+    a Python timestamp would be shifted by the driver's time zone."""
+    return None if text is None else F.lit(text).cast(field.dataType)
+
+
+def _not_after(key: Column, bound: Column | None, desc: bool) -> Column:
     """``key`` sorts no later than ``bound`` (NULLs last, either direction)."""
     if bound is None:
         return F.lit(True)
-    better = (key > F.lit(bound)) if desc else (key < F.lit(bound))
-    return key.isNotNull() & (better | (key == F.lit(bound)))
+    better = (key > bound) if desc else (key < bound)
+    return key.isNotNull() & (better | (key == bound))
 
 
 def _dump_one(df: DataFrame, table: str, sort_col: str, n: int, mask: bool) -> DataFrame:
@@ -168,16 +178,17 @@ def _dump_one(df: DataFrame, table: str, sort_col: str, n: int, mask: bool) -> D
                       *[F.col(f"`{c}`") for c in names])
     order = [F.col("_sort").desc_nulls_last(), F.col("_first").asc_nulls_last()]
     # At most n keys reach the driver.
-    top_keys = keyed.select("_sort", "_first").orderBy(*order).limit(n).collect()
+    top_keys = (keyed.select("_sort", "_first").orderBy(*order).limit(n)
+                .select(F.col("_sort").cast("string"), F.col("_first").cast("string")).collect())
     if top_keys:
-        last = top_keys[-1]
+        last_sort = _bound(top_keys[-1][0], df.schema[sort_col])
+        last_first = _bound(top_keys[-1][1], df.schema[first])
         s_col, f_col = F.col("_sort"), F.col("_first")
-        if last["_sort"] is None:
-            cand = s_col.isNotNull() | _not_after(f_col, last["_first"], desc=False)
+        if last_sort is None:
+            cand = s_col.isNotNull() | _not_after(f_col, last_first, desc=False)
         else:
-            cand = (_not_after(s_col, last["_sort"], desc=True)
-                    & ~((s_col == F.lit(last["_sort"]))
-                        & ~_not_after(f_col, last["_first"], desc=False)))
+            cand = (_not_after(s_col, last_sort, desc=True)
+                    & ~((s_col == last_sort) & ~_not_after(f_col, last_first, desc=False)))
         keyed = keyed.where(cand)
     cells = [render_cell(df, f, mask and is_sensitive(f.name, SENSITIVE_SQL)) for f in df.schema.fields]
     rows = keyed.select("_sort", "_first", F.concat_ws("|", *cells).alias("row_text"))
@@ -283,7 +294,8 @@ def export_samples(spark: SparkSession, sources: dict, out: str, n: int = EXPORT
                 sample = mask_typed(sample)
             write_csv(_csv_ready(sample), f"{out}/{name}")
             return name, True
-        except Exception:
+        except Exception as error:
+            log.warning("sample of table %s failed: %s", name, error)
             return name, False
 
     status = dict(_in_parallel(write, list(opened), workers))
@@ -376,11 +388,12 @@ def column_profile_approx(tables: dict[str, DataFrame], lg_k: int = 14) -> DataF
     return out
 
 
-def catalog_export(spark: SparkSession, sources: dict, routines: DataFrame, out_root: str,
+def catalog_export(spark: SparkSession, sources: dict, routines, out_root: str,
                    n: int = EXPORT_ROWS, mask: bool = False, count_rows: bool = True) -> DataFrame:
     """The full export run into a fresh folder under ``out_root``: Markdown
     metadata, routine source listings, CSV samples and row counts, with one
-    outcome row per table."""
+    outcome row per table.  ``routines`` is the routine catalog or a callable
+    that gives it; without it the run goes on, only without source listings."""
     from lendbook.plans.catalog import (catalog_dictionary, catalog_sources, sink_source_listing,
                                         write_source_listing)
     run = f"{out_root.rstrip('/')}/run-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -388,7 +401,8 @@ def catalog_export(spark: SparkSession, sources: dict, routines: DataFrame, out_
     cols = table_columns(spark, opened)
     (catalog_dictionary(cols).orderBy("relation_name").coalesce(1)
      .select(F.col("markdown").alias("value")).write.text(f"{run}/metadata"))
-    write_source_listing(sink_source_listing(catalog_sources(routines)), f"{run}/sources")
+    for found in _open({"routine_sources": routines})[0].values():
+        write_source_listing(sink_source_listing(catalog_sources(found)), f"{run}/sources")
     manifest = export_samples(spark, opened, f"{run}/data", n, mask)
     counts = table_row_counts(spark, opened, f"{run}/row_counts") if count_rows else None
     rows = []
@@ -409,7 +423,7 @@ def catalog_export(spark: SparkSession, sources: dict, routines: DataFrame, out_
 
 def _sources(spark: SparkSession, base_dir: str) -> dict:
     from lendbook.sources.tables import read_table
-    return {n: (lambda n=n: read_table(spark, base_dir, n)) for n in TABLES}
+    return {n: (lambda n=n: read_table(spark, base_dir, n, declared=False)) for n in TABLES}
 
 
 def run_sensitive_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -443,4 +457,4 @@ def run_column_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_catalog_export(spark: SparkSession, base_dir: str) -> DataFrame:
     from lendbook.sources.tables import read_table
     return catalog_export(spark, _sources(spark, base_dir),
-                          read_table(spark, base_dir, "routine_sources"), work_dir(spark, "export"))
+                          lambda: read_table(spark, base_dir, "routine_sources"), work_dir(spark, "export"))

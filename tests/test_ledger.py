@@ -60,13 +60,17 @@ def test_export_packets_incremental(spark, data_dir):
     bad = stored.withColumn("pck_invalid", F.when(F.col("row_kind") == "H", 1).otherwise(None))
     bad_rows = bad.collect()
     spark.createDataFrame(bad_rows, bad.schema).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date").parquet(target)
+        .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date", "pck_kind").parquet(target)
     emptied = post.where("kob_ol_date <> DATE'2026-01-03'")
     rebuilt = lg.export_packets(spark, emptied, acc, sab, target, "2026-01-01", "2026-01-10")
     day3 = rebuilt.where("pck_date = DATE'2026-01-03'").collect()
     assert [r.row_kind for r in day3] == ["H"] and day3[0].pck_invalid == 0
     others = sorted((tuple(r) for r in rebuilt.where("pck_date <> DATE'2026-01-03'").collect()), key=repr)
     assert others == [r for r in rows1 if r[0] != dt.date(2026, 1, 3)]
+    # Another packet kind of the same days leaves this one as it is.
+    lg.export_packets(spark, post, acc, sab, target, "2026-01-01", "2026-01-10", kind=2)
+    kept = lg.export_packets(spark, emptied, acc, sab, target, "2026-01-01", "2026-01-10")
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, rebuilt.collect()))
     # Lines and headers of a day share one packet id.
     ids = rebuilt.groupBy("pck_date").agg(F.countDistinct("pck_id").alias("n")).collect()
     assert all(r.n == 1 for r in ids)

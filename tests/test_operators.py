@@ -13,6 +13,14 @@ def test_row_counter_across_partitions(spark):
     assert all(r.counter == r.k + 1 for r in rows)
 
 
+def test_row_counter_keeps_all_rows_of_uneven_partitions(spark):
+    wide = F.when(F.col("k") < 150_000, F.repeat(F.lit("wide "), 40)).otherwise("")
+    df = spark.range(600_000).select((F.col("id") * 7919 % 600_000).alias("k")).withColumn("text", wide)
+    rows = row_counter(df, ["k"])
+    assert rows.count() == 600_000
+    assert rows.where("counter <> k + 1").count() == 0
+
+
 def test_top1_per_key_picks_largest_order(spark):
     df = spark.createDataFrame([(1, 5, 1, "a"), (1, 5, 2, "b"), (1, 4, 9, "c"), (2, None, 1, "d"),
                                 (2, 1, 0, "e")], "k int, d int, i int, v string")
