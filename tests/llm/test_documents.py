@@ -1,8 +1,6 @@
 """Document operators against brute force, on rows made up for the tests."""
 
-import hashlib
 import itertools
-import os
 import re
 import zlib
 from collections import Counter
