@@ -32,18 +32,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendbook.llm.components import connected_components
-from lendbook.llm.packed import grouped, pack, unpack
+from lendbook.llm.packed import block_bits, grouped, pack, unpack
 from lendbook.llm.stored import stored
 from lendbook.llm.text_arrays import HASH_BITS, mix, pieces, shingle_sets, slices, text_buffers
 
-BLOCK_BITS = 10
+BLOCK_BYTES = 32 << 20  # text whose n-grams fill one block of columns
 BATCH_BYTES = 16 << 20  # text whose n-grams are cut into blocks together
-_HEADER = -1
 _KEY_BITS = 32  # of an n-gram within its block of columns
+_CELLS = ["batch", "block", "base", "keys", "rows", "counts"]
+_CELL_TYPES = "batch long, block long, base long, keys binary, rows binary, counts binary"
 
 
-def _incidence(width: int):
-    """Cut the incidence rows of each batch of documents into column blocks."""
+def _incidence(width: int, bits: int):
+    """Cut the incidence rows of each batch of documents into 2**bits column blocks.
+
+    A block gets each different n-gram of the batch once, with the number of
+    documents that hold it.  Which documents these are stays in the batch's own
+    row; its block number is negative and its own, so these rows spread as well.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -64,57 +70,57 @@ def _incidence(width: int):
                 rows.append(np.repeat(np.arange(first, end, dtype=np.uint16), np.diff(o)))
             values = np.concatenate(values) if values else np.zeros(0, np.uint64)
             rows = np.concatenate(rows) if rows else np.zeros(0, np.uint16)
-            block = (values >> np.uint64(HASH_BITS - BLOCK_BITS)).astype(np.uint16)
-            order = np.argsort(block, kind="stable")
-            block = block[order]
-            keys = (values[order] >> np.uint64(HASH_BITS - BLOCK_BITS - _KEY_BITS)).astype(np.uint32)
-            bounds = np.searchsorted(block, np.arange((1 << BLOCK_BITS) + 1))
-            used = np.flatnonzero(np.diff(bounds))
-            cuts = np.append(bounds[used], len(keys))
+            values >>= np.uint64(HASH_BITS - bits - _KEY_BITS)
+            order = np.argsort(values)
+            values = values[order]
+            heads = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+            copies = np.diff(np.append(heads, len(values))).astype(np.uint32)
+            keys = values[heads].astype(np.uint32)
+            block = (values[heads] >> np.uint64(_KEY_BITS)).astype(np.int64)
+            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])[:len(block)])
+            cuts = np.append(first, len(keys))
             ids = batch.column(0).cast(pa.int64())
             header = np.stack([ids.fill_null(0).to_numpy(zero_copy_only=False), sizes,
                                digests.view(np.int64), np.asarray(ids.is_null()).astype(np.int64)])
             number = (task << 32) | serial
             serial += 1
-            names = ["batch", "block", "keys", "rows"]
             yield pa.RecordBatch.from_arrays([
-                pa.array([number], pa.int64()), pa.array([_HEADER], pa.int32()),
-                pa.array([header.tobytes()], pa.binary()), pa.array([b""], pa.binary())], names)
-            for k in range(0, len(used), 256):
-                part = used[k:k + 256]
+                pa.array([number], pa.int64()), pa.array([-1 - number], pa.int64()), pa.array([0], pa.int64()),
+                pa.array([header.tobytes()], pa.binary()), pa.array([rows[order].tobytes()], pa.binary()),
+                pa.array([copies.tobytes()], pa.binary())], _CELLS)
+            for k in range(0, len(first), 256):
+                part = first[k:k + 256]
                 low, high = cuts[k], cuts[k + len(part)]
+                bounds = cuts[k:k + len(part) + 1] - low
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(part), number), pa.int64()), pa.array(part, pa.int32()),
-                    pack(keys[low:high], cuts[k:k + len(part) + 1] - low),
-                    pack(rows[order[low:high]], cuts[k:k + len(part) + 1] - low)], names)
+                    pa.array(np.full(len(part), number), pa.int64()), pa.array(block[part]), pa.array(part),
+                    pack(keys[low:high], bounds), pa.array([b""] * len(part), pa.binary()),
+                    pack(copies[low:high], bounds)], _CELLS)
 
     return run
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each column block, keep the n-grams that several rows hold, with their count."""
+    """Of each column block, keep the n-grams that several documents hold: their
+    places in the batch and the number of documents."""
     for group in grouped(batches, "block"):
-        block = group["block"][0].as_py()
-        if block == _HEADER:
-            for part in group.to_batches():
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([b""] * part.num_rows, pa.binary())],
-                    ["batch", "block", "keys", "rows", "counts"])
+        if group["block"][0].as_py() < 0:
+            yield from group.to_batches()
             continue
         keys, bounds = unpack(group["keys"], np.uint32)
-        rows, _ = unpack(group["rows"], np.uint16)
+        copies, _ = unpack(group["counts"], np.uint32)
         order = np.argsort(keys)
         ranked = keys[order]
         first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        runs = np.diff(np.append(first, len(ranked)))
+        total = np.minimum(np.add.reduceat(copies[order].astype(np.int64), first), 2**32 - 1)
         counts = np.empty(len(keys), np.uint32)
-        counts[order] = np.repeat(runs, runs)
+        counts[order] = np.repeat(total, np.diff(np.append(first, len(ranked))))
+        places = np.arange(len(keys)) + np.repeat(group["base"].to_numpy() - bounds[:-1], np.diff(bounds))
         keep = counts > 1
         kept = np.concatenate([[0], np.cumsum(keep)])[bounds]
         yield pa.RecordBatch.from_arrays([
-            group["batch"].combine_chunks(), group["block"].combine_chunks(),
-            pack(keys[keep], kept), pack(rows[keep], kept), pack(counts[keep], kept)],
-            ["batch", "block", "keys", "rows", "counts"])
+            *(group[name].combine_chunks() for name in ("batch", "block", "base")),
+            pack(keys[keep], kept), pack(places[keep].astype(np.uint32), kept), pack(counts[keep], kept)], _CELLS)
 
 
 def _candidates(percent: int):
@@ -124,15 +130,21 @@ def _candidates(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "batch"):
             blocks = group["block"].to_numpy()
-            head = int(np.flatnonzero(blocks == _HEADER)[0])
+            head = int(np.flatnonzero(blocks < 0)[0])
             ids, sizes, digests, absent = np.frombuffer(
                 group["keys"][head].as_py(), np.int64).reshape(4, -1)
-            group = group.filter(pa.array(blocks != _HEADER))
+            holders = np.frombuffer(group["rows"][head].as_py(), np.uint16)
+            copies = np.frombuffer(group["counts"][head].as_py(), np.uint32).astype(np.int64)
+            group = group.filter(pa.array(blocks >= 0))
             keys, bounds = unpack(group["keys"], np.uint32)
-            grams = keys.astype(np.int64) | (
-                np.repeat(group["block"].to_numpy().astype(np.int64), np.diff(bounds)) << _KEY_BITS)
-            rows, _ = unpack(group["rows"], np.uint16)
+            grams = keys.astype(np.int64) | (np.repeat(group["block"].to_numpy(), np.diff(bounds)) << _KEY_BITS)
+            places, _ = unpack(group["rows"], np.uint32)
             counts, _ = unpack(group["counts"], np.uint32)
+            # From different n-grams of the batch to the documents that hold them.
+            held = copies[places]
+            begin = (np.cumsum(copies) - copies)[places]
+            rows = holders[np.repeat(begin - np.cumsum(held) + held, held) + np.arange(held.sum())]
+            grams, counts = np.repeat(grams, held), np.repeat(counts, held)
             order = np.lexsort((grams, counts, rows))
             grams, rows = grams[order], rows[order]
             bounds = np.searchsorted(rows, np.arange(len(ids) + 1))
@@ -184,9 +196,9 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same order when an executor is lost.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    blocks = source.mapInArrow(_incidence(width), "batch long, block int, keys binary, rows binary")
-    repeated = (blocks.repartition("block").sortWithinPartitions("block")
-                .mapInArrow(_repeated, "batch long, block int, keys binary, rows binary, counts binary"))
+    bits = block_bits(source, BLOCK_BYTES, least=10, most=HASH_BITS - _KEY_BITS)
+    blocks = source.mapInArrow(_incidence(width, bits), _CELL_TYPES)
+    repeated = (blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_repeated, _CELL_TYPES))
     rows = stored(
         repeated.repartition("batch").sortWithinPartitions("batch").mapInArrow(
             _candidates(percent), "id long, size long, digest long, alone long, possible boolean, "

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendbook.llm.text_arrays import text_buffers
 
@@ -41,3 +43,10 @@ def grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table
             held.append(batch.slice(low, high - low))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def block_bits(texts: DataFrame, block_bytes: int, least: int, most: int) -> int:
+    """Bits that number the blocks of a table, so that each stands for about
+    ``block_bytes`` of its column ``text`` however large the table is."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(least, (size // block_bytes).bit_length()), most)

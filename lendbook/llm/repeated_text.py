@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendbook.llm.packed import grouped, pack, unpack
+from lendbook.llm.packed import block_bits, grouped, pack, unpack
 from lendbook.llm.run_index import occurs_again
 from lendbook.llm.stored import stored
 from lendbook.llm.text_arrays import SpanHash, mix, pieces, slices, text_buffers
@@ -34,7 +34,7 @@ INDEX_BYTES = 256 << 10  # text of one index, unless a single anchor has more
 CROWD = 20_000  # different stretches around one anchor from which they are dealt out anew
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
 _CROWD_SPLIT = 16  # string starts that then stay together
-_BLOCK_BITS = 8
+BLOCK_BYTES = 64 << 20  # text whose hashes are judged together
 BATCH_BYTES = 16 << 20  # text that reports its hashes together
 _REPEATED, _SOURCE, _OPEN, _CROWDED = 1, 2, 4, 8
 
@@ -75,8 +75,9 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int):
     return doc, first - offsets[doc], last - first + 1, anchor - first, window[anchor], text
 
 
-def _report(length: int):
-    """Per batch: its stretches, and each different (anchor, text) hash once."""
+def _report(length: int, bits: int):
+    """Per batch: its stretches, and each different (anchor, text) hash once, in
+    up to 2**bits blocks by anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, serial = TaskContext.get().partitionId(), 0
@@ -108,11 +109,12 @@ def _report(length: int):
                 pa.array([b""])], names)
             a, t = a[heads], t[heads]
             often = np.diff(np.append(heads, len(fresh))) > 1
-            bounds = np.searchsorted(a >> np.uint64(64 - _BLOCK_BITS), np.arange((1 << _BLOCK_BITS) + 1))
-            blocks = len(bounds) - 1
+            block = (a >> np.uint64(64 - bits)).astype(np.int32)
+            first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+            bounds = np.append(first, len(a))
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(blocks, number)), pa.array(np.arange(blocks), pa.int32()),
-                pa.array(bounds[:-1]), pack(a, bounds), pack(t, bounds), pack(often, bounds)], names)
+                pa.array(np.full(len(first), number)), pa.array(block[first]), pa.array(first),
+                pack(a, bounds), pack(t, bounds), pack(often, bounds)], names)
 
     return run
 
@@ -334,8 +336,9 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, *ADDED)]
     source = docs.select(F.xxhash64(F.col(id_col).cast("string"), text_col).alias("key"),
                          F.col(text_col).alias("text"), F.struct(*kept).alias("rest"))
+    bits = block_bits(source, BLOCK_BYTES, least=8, most=30)
     reports = stored(source.select("key", "text").mapInArrow(
-        _report(length), "batch long, block int, base long, anchors binary, texts binary, often binary"),
+        _report(length, bits), "batch long, block int, base long, anchors binary, texts binary, often binary"),
         "text-anchors")
     answers = (reports.where("block >= 0").repartition("block").sortWithinPartitions("block")
                .mapInArrow(_judge, "batch long, block int, anchors binary, texts binary"))
