@@ -4,7 +4,8 @@ A key holding a large share of the fact rows (the main cash desk in the
 postings) would put all of them into one join task.  The hot keys are found
 first (one aggregate over the key columns; at most ``1 / min_share`` keys can
 qualify, so the list reaching the driver is bounded), then only those keys
-are salted: their fact rows spread over ``salts`` tasks by a hash of the row,
+are salted: their fact rows spread over ``salts`` tasks by a hash of the row
+(a quarter of the shuffle partitions, so a larger cluster splits them further),
 and their few dimension rows are repeated once per salt.  Every other key
 joins as usual.
 """
@@ -13,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SHARE = 0.01
-SALTS = 16
+MIN_SALTS = 16
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE) -> dict[str, list]:
@@ -47,12 +48,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE) -
     return {k: [F.lit(v).cast(types[k]) for v in vals] for k, vals in found.items()}
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS,
+def salt_count(spark: SparkSession) -> int:
+    """Tasks over which the rows of one hot key are spread."""
+    return max(MIN_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int | None = None,
                 how: str = "inner") -> DataFrame:
     """``fact.join(dim, key, how)`` with the ``hot`` key values split over
     ``salts`` tasks.  ``dim`` must hold ``key`` under the same name."""
     if not hot:
         return fact.join(dim, key, how)
+    salts = salts or salt_count(fact.sparkSession)
     is_hot_f = F.col(key).isin(*hot)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
     f = fact.withColumn("_salt", F.when(is_hot_f, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendbook.functions.core import SUM_MONEY, as_date, date_spine, lit_date
-from lendbook.operators.skew import SALTS, hot_keys, salted_join
+from lendbook.operators.skew import hot_keys, salted_join
 from lendbook.session import work_dir
 from lendbook.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def hot_accounts_of(postings: DataFrame, hot_accounts="detect") -> dict:
 
 def postings_enriched(postings: DataFrame, accounts: DataFrame,
                       sys_accounts: DataFrame, hot_accounts="detect",
-                      salts: int = SALTS) -> DataFrame:
+                      salts: int | None = None) -> DataFrame:
     """Active postings with code, region and system-account fields of both
     sides; postings whose accounts or system accounts are unknown drop out.
 

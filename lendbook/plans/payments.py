@@ -303,30 +303,48 @@ def trace_receipts(trace: DataFrame, receipts: DataFrame, items: DataFrame) -> D
 
 def payment_audit(messages: DataFrame, kontract: DataFrame, operlist: DataFrame,
                   postings: DataFrame, accounts: DataFrame, sys_accounts: DataFrame) -> DataFrame:
-    """One pass/fail row per processed payment and check.
-
-    Checks: the payload names a method; the message produced an undeleted
-    operation; a debit account is routed; active postings reached the
-    ledger; the debit postings of the payment's operations equal its amount;
-    a fee posting is expected exactly when the fee is not zero; no other
-    copy of the transaction was also processed.
+    """One pass/fail row per 'pay' message and check.
+
+    Parsing: the payload names a method, and a fee project's fee is a number.
+    Accounts: a debit account is routed, and all accounts posted to are known
+    with their system account.  A processed message (status 1) must have an
+    undeleted operation, an active posting and a posting of its own amount;
+    any other must have none of them.  No other copy of the transaction was
+    also processed.
     """
-    pays = messages.where((F.col("esm_action") == "pay") & (F.col("esm_status") == 1))
-    routed = payment_routing(pays, kontract).select("esm_id", "method_raw", "fee", "skipped",
-                                                    "debit_account")
-    recon = payment_posting_reconciliation(pays, operlist, postings).select(
-        "esm_id", "esm_amount", "ops", "postings", "posted_sum")
-    dup = duplicate_payment_messages(messages).select(
-        "esm_trans_id", F.col("processed_pays").alias("_processed"))
-    base = (pays.select("esm_id", "esm_trans_id").join(routed, "esm_id", "left")
-            .join(recon, "esm_id", "left").join(dup, "esm_trans_id", "left"))
+    pays = messages.where(F.col("esm_action") == "pay")
+    routed = payment_routing(pays, kontract).select("esm_id", "method_raw", "fee", "acc_kind", "skipped")
+    ops = operlist.where(F.col("ol_from_esm_id").isNotNull() & (F.coalesce("is_delete", F.lit(0)) == 0)).select(
+        F.col("ol_from_esm_id").alias("esm_id"), "ol_id")
+    posted = postings.where("kob_ol_is_active = 1").select(
+        F.col("kob_from_ol_id").alias("ol_id"), "kob_id", "kob_acc_dt", "kob_acc_kt", "kob_summa")
+    known = accounts.join(sys_accounts, accounts["acc_from_sab_id"] == sys_accounts["sab_id"], "left_semi")
+    hot = hot_accounts_of(posted.select("kob_acc_dt", "kob_acc_kt"))
+    found = pays.select("esm_id", "esm_amount").join(ops, "esm_id").join(posted, "ol_id", "left")
+    for side in ("kob_acc_dt", "kob_acc_kt"):
+        found = salted_join(found, known.select(F.col("acc_id").alias(side), F.lit(True).alias(f"{side}_known")),
+                            side, hot.get(side, []), how="left")
+    both_known = F.col("kob_acc_dt_known") & F.col("kob_acc_kt_known")
+    found = found.groupBy("esm_id").agg(
+        F.count("kob_id").alias("postings"), F.max(F.col("kob_summa") == F.col("esm_amount")).alias("own_amount"),
+        F.count(F.when(F.col("kob_id").isNotNull() & both_known.isNull(), 1)).alias("unknown"),
+        F.lit(True).alias("operation"))
+    dup = duplicate_payment_messages(messages).select("esm_trans_id", "processed_pays")
+    base = (pays.select("esm_id", "esm_trans_id", F.coalesce(F.col("esm_status") == 1, F.lit(False)).alias("processed"))
+            .join(routed, "esm_id", "left").join(found, "esm_id", "left").join(dup, "esm_trans_id", "left"))
+
+    def as_processed(sign: Column) -> Column:
+        return F.coalesce(sign, F.lit(False)) == F.col("processed")
+
     checks = {
         "method_parsed": F.col("method_raw") != "",
-        "has_operation": F.col("ops") > 0,
+        "fee_parsed": (F.col("acc_kind") == ACC_KIND_NO_FEE) | F.col("fee").isNotNull(),
         "account_routed": ~F.col("skipped"),
-        "reached_ledger": F.col("postings") > 0,
-        "posted_covers_amount": F.col("posted_sum") >= F.col("esm_amount"),
-        "single_processing": F.coalesce(F.col("_processed"), F.lit(1)) <= 1,
+        "accounts_known": F.coalesce("unknown", F.lit(0)) == 0,
+        "operation_created": as_processed(F.col("operation")),
+        "reached_ledger": as_processed(F.col("postings") > 0),
+        "amount_posted": as_processed(F.col("own_amount")),
+        "single_processing": F.coalesce("processed_pays", F.lit(1)) <= 1,
     }
     stack = ", ".join(f"'{name}', `{name}`" for name in checks)
     flagged = base.select("esm_id", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in checks.items()])

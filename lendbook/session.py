@@ -65,17 +65,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cluster_conf(input_bytes: int, total_cores: int,
+MAX_SHUFFLE_PARTITIONS = 40_000  # beyond, blocks between map and reduce tasks get too small and too many
+
+
+def cluster_conf(shuffle_bytes: int, total_cores: int,
                  partition_bytes: int = 256 * 1024 * 1024) -> dict:
-    """Settings sized for a cluster run over ``input_bytes`` of tables.
+    """Settings for a cluster whose largest shuffle moves ``shuffle_bytes``.
 
-    Shuffles get enough partitions that each holds about ``partition_bytes``
+    Shuffles get enough partitions that each holds about ``partition_bytes``,
+    or more once ``MAX_SHUFFLE_PARTITIONS`` are reached
     (at least two per core; adaptive execution coalesces small ones and
     splits skewed ones), scan splits are the same size, broadcasts stay
     behind the optimizer's 64 MB size check, and streaming state lives in
     RocksDB rather than on the heap.
     """
-    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    shuffle = max(2 * total_cores, min(-(-shuffle_bytes // partition_bytes), MAX_SHUFFLE_PARTITIONS))
     return {
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -45,20 +45,23 @@ def start_posting_summary_stream(spark: SparkSession, source_dir: str, accounts:
                                  rules: lg.ExportRules = lg.DEFAULT_RULES,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True,
-                                 use_rocksdb: bool = True) -> StreamingQuery:
+                                 use_rocksdb: bool = True,
+                                 hot_accounts: dict | None = None) -> StreamingQuery:
     """Keep the exportable posting summary current as postings arrive.
 
     A stateful aggregation without a watermark: a posting arriving days
     after its date updates the group of its own date, and no delay drops a
     row.  The state holds one row per summary group (RocksDB keeps it off
     the heap); each batch emits the groups it changed with their full
-    totals, which the sink upserts.
+    totals, which the sink upserts.  ``hot_accounts``, found in earlier
+    postings (:func:`lendbook.plans.ledger.hot_accounts_of`), are spread over
+    many join tasks.
     """
     if use_rocksdb:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = _source(spark, "kn_operbook", source_dir, max_files_per_trigger)
     summary = lg.posting_summary(lg.postings_exportable(
-        lg.postings_enriched(stream, accounts, sys_accounts), rules))
+        lg.postings_enriched(stream, accounts, sys_accounts, hot_accounts), rules))
     writer = (summary.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch_partition(batch, sink, batch_id)))
     return _start(writer, checkpoint, available_now, "posting_summary_stream")

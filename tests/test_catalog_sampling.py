@@ -124,12 +124,14 @@ def test_profile_within_five_percent(spark, data_dir):
             assert r.nulls == exact["n_" + r.column_name]
 
 
-def test_cluster_conf_scales_with_input():
+def test_cluster_conf_scales_with_the_largest_shuffle():
     from lendbook.session import cluster_conf
     small = cluster_conf(10 * 2**20, 8)
+    middle = cluster_conf(2**40, 400)
     big = cluster_conf(100 * 2**40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(middle["spark.sql.shuffle.partitions"]) == 4096
+    assert int(big["spark.sql.shuffle.partitions"]) == 40_000
 
 
 def test_dump_ties_and_nulls_at_the_boundary(spark):

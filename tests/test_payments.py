@@ -86,10 +86,34 @@ def test_descendants_survive_a_cycle(spark):
     assert desc == [(1, 0), (2, 1), (3, 2)]
 
 
-def test_audit_has_every_check_per_payment(spark, data_dir):
-    audit = pm.run_payment_audit(spark, data_dir)
-    per_msg = audit.groupBy("esm_id").count().collect()
-    assert per_msg and all(r["count"] == 6 for r in per_msg)
+def test_each_audit_check_passes_and_fails(spark):
+    at, day = dt.datetime(2026, 1, 1), dt.date(2026, 1, 1)
+    k = spark.createDataFrame([(1, "N1", 1, 1, 1, "ru.std.", 81001, at, Decimal("1"), None, None, None)],
+                              schema_of("kontract"))
+    good = "MNT_PAYMENT_METHOD=card\nMNT_FEE=2.00"
+    fee_project, plain = pm.FEE_PROJECTS[0], "wirepay"
+    # Made-up gateway messages for the test: 1 and 6 are in order, the others each have faults.
+    msgs = [(1, "T1", "pay", 1, plain, 1, Decimal("5"), at, good), (2, "T2", "pay", 1, "nobody", 1, Decimal("5"), at, "x"),
+            (3, "T3", "pay", 1, fee_project, 1, Decimal("5"), at, good.replace("2.00", "two")),
+            (4, "T4", "pay", 1, plain, 1, Decimal("5"), at, good), (5, "T4", "pay", 1, plain, 1, Decimal("5"), at, good),
+            (6, "T6", "pay", 2, plain, 1, Decimal("5"), at, good), (7, "T7", "pay", 0, plain, 1, Decimal("5"), at, good)]
+    ops = [(10 * m, None, m, 1, day, 1, 0, 0, None) for m in (1, 3, 4, 7)]
+    posts = [(1, 10, day, 1, 101, 102, None, Decimal("5"), None, None, None, at),
+             (3, 30, day, 1, 101, 999, None, Decimal("4"), None, None, None, at),
+             (7, 70, day, 1, 101, 102, None, Decimal("5"), None, None, None, at)]
+    accounts = [(a, f"{a}", "", 1, 1, 0, None) for a in (101, 102)]
+    rows = pm.payment_audit(
+        *(spark.createDataFrame(r, schema_of(t)) for r, t in ((msgs, "extsysmain"),)), k,
+        *(spark.createDataFrame(r, schema_of(t)) for r, t in (
+            (ops, "operlist"), (posts, "kn_operbook"), (accounts, "ref_account"),
+            ([(1, "A", "A", 1, 0)], "sys_accbalance")))).collect()
+    assert len(rows) == 7 * 8
+    failed = {m: {r.check for r in rows if r.esm_id == m and not r.passed} for m in range(1, 8)}
+    unposted = {"reached_ledger", "amount_posted"}
+    assert failed == {
+        1: set(), 2: {"method_parsed", "account_routed", "operation_created", *unposted},
+        3: {"fee_parsed", "accounts_known", "amount_posted"}, 4: {"single_processing", *unposted},
+        5: {"single_processing", "operation_created", *unposted}, 6: set(), 7: {"operation_created", *unposted}}
 
 
 def test_routing_rerun_writes_the_same_table(spark, data_dir):
