@@ -12,6 +12,9 @@ place, so only text around equal anchors needs comparing:
    anchor, a run-length index over them (:mod:`lendbook.llm.run_index`)
    streams the longest match of every position, and starts of matches of
    ``length`` bytes or more are marked.
+3. Around an anchor with very many different stretches, such as the first one
+   in a passage that much of the corpus quotes, each string is hashed and the
+   hashes are counted, so no task holds the text of all these places.
 """
 
 from __future__ import annotations
@@ -31,9 +34,9 @@ from lendbook.llm.text_arrays import SpanHash, mix, pieces, slices, text_buffers
 
 ANCHOR_BYTES = 64
 INDEX_BYTES = 256 << 10  # text of one index, unless a single anchor has more
-CROWD = 20_000  # different stretches around one anchor from which they are dealt out anew
+CROWD = 20_000  # different stretches around one anchor; of more, the strings are counted
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
-_CROWD_SPLIT = 16  # string starts that then stay together
+_FREQUENT = 10_000  # a string with this part of all counted places is known to every task
 BLOCK_BYTES = 64 << 20  # text whose hashes are judged together
 BATCH_BYTES = 16 << 20  # text that reports its hashes together
 _REPEATED, _SOURCE, _OPEN, _CROWDED = 1, 2, 4, 8
@@ -119,43 +122,48 @@ def _report(length: int, bits: int):
     return run
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judge(crowd: int):
     """Tell each batch what became of its hashes that others share."""
-    for group in grouped(batches, "block"):
-        anchors, bounds = unpack(group["anchors"], np.uint64)
-        texts, _ = unpack(group["texts"], np.uint64)
-        often, _ = unpack(group["often"], bool)
-        if not len(anchors):
-            continue
-        numbers = np.repeat(group["batch"].to_numpy(), np.diff(bounds))
-        order = np.lexsort((numbers, texts, anchors))  # so the first of each text is the same each time
-        a, t = anchors[order], texts[order]
-        new_anchor = np.append(True, a[1:] != a[:-1])
-        new_text = new_anchor | np.append(True, t[1:] != t[:-1])
-        text_at, of_text = np.flatnonzero(new_text), np.cumsum(new_text) - 1
-        copies = np.add.reduceat(1 + often[order].astype(np.int64), text_at)
-        of_anchor = (np.cumsum(new_anchor) - 1)[text_at]
-        texts_here = np.bincount(of_anchor)[of_anchor]
-        singles = np.bincount(of_anchor, weights=copies == 1)[of_anchor]
-        status = np.where(copies > 1, _REPEATED, 0)
-        compare = (texts_here > 1) & (singles > 0)
-        status += np.where(compare & (copies == 1), _OPEN, 0)
-        crowded = np.where(compare & (texts_here > CROWD), _CROWDED, 0)
-        each = (status + crowded)[of_text]
-        each[text_at] += np.where(compare, _SOURCE, 0)
-        answer = np.zeros(len(anchors), np.uint8)
-        answer[order] = each
-        known = answer > 0
-        base = np.repeat(group["base"].to_numpy() - bounds[:-1], np.diff(bounds)) + np.arange(len(answer))
-        kept = np.concatenate([[0], np.cumsum(known)])[bounds]
-        yield pa.RecordBatch.from_arrays([
-            group["batch"].combine_chunks(), group["block"].combine_chunks(),
-            pack(base[known].astype(np.uint32), kept), pack(answer[known], kept)],
-            ["batch", "block", "anchors", "texts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, "block"):
+            anchors, bounds = unpack(group["anchors"], np.uint64)
+            texts, _ = unpack(group["texts"], np.uint64)
+            often, _ = unpack(group["often"], bool)
+            if not len(anchors):
+                continue
+            numbers = np.repeat(group["batch"].to_numpy(), np.diff(bounds))
+            order = np.lexsort((numbers, texts, anchors))  # so the first of each text is the same each time
+            a, t = anchors[order], texts[order]
+            new_anchor = np.append(True, a[1:] != a[:-1])
+            new_text = new_anchor | np.append(True, t[1:] != t[:-1])
+            text_at, of_text = np.flatnonzero(new_text), np.cumsum(new_text) - 1
+            copies = np.add.reduceat(1 + often[order].astype(np.int64), text_at)
+            of_anchor = (np.cumsum(new_anchor) - 1)[text_at]
+            texts_here = np.bincount(of_anchor)[of_anchor]
+            singles = np.bincount(of_anchor, weights=copies == 1)[of_anchor]
+            status = np.where(copies > 1, _REPEATED, 0)
+            compare = (texts_here > 1) & (singles > 0)
+            status += np.where(compare & (copies == 1), _OPEN, 0)
+            crowded = np.where(compare & (texts_here > crowd), _CROWDED, 0)
+            each = (status + crowded)[of_text]
+            each[text_at] += np.where(compare, _SOURCE, 0)
+            answer = np.zeros(len(anchors), np.uint8)
+            answer[order] = each
+            known = answer > 0
+            base = np.repeat(group["base"].to_numpy() - bounds[:-1], np.diff(bounds)) + np.arange(len(answer))
+            kept = np.concatenate([[0], np.cumsum(known)])[bounds]
+            yield pa.RecordBatch.from_arrays([
+                group["batch"].combine_chunks(), group["block"].combine_chunks(),
+                pack(base[known].astype(np.uint32), kept), pack(answer[known], kept)],
+                ["batch", "block", "anchors", "texts"])
+
+    return run
 
 
 def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: stretches repeated as a whole, and those to be compared."""
+    """Per document: stretches repeated as a whole, those to be compared, and
+    those whose strings are to be counted."""
     for group in grouped(batches, "batch"):
         blocks = group["block"].to_numpy()
         head = int(np.flatnonzero(blocks == -1)[0])
@@ -172,74 +180,101 @@ def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stand_in[np.unique(own["entry"], return_index=True)[1]] = True
         whole = own[(each & _REPEATED) > 0]
         asked = ((each & _SOURCE) > 0) & stand_in
-        flags = each[asked]
-        asked = own[asked]
+        crowded = (each & _CROWDED) > 0
         docs = np.arange(len(keys) + 1)
-        whole_at, asked_at = np.searchsorted(whole["doc"], docs), np.searchsorted(asked["doc"], docs)
-        used = np.flatnonzero((np.diff(whole_at) > 0) | (np.diff(asked_at) > 0))
-        wide = np.zeros(len(asked), [("first", "<i4"), ("starts", "<i4"), ("anchor", "<i4"), ("flags", "<i4")])
-        for name in ("first", "starts", "anchor"):
-            wide[name] = asked[name]
-        wide["flags"] = flags
+        whole_at = np.searchsorted(whole["doc"], docs)
         spans = np.stack([whole["first"], whole["first"] + whole["starts"]], axis=1).astype("<i4").ravel()
-        yield pa.RecordBatch.from_arrays([
-            pa.array(keys), pack(spans, whole_at * 2), pack(wide.view("<i4"), asked_at * 4)],
-            ["key", "whole", "asked"]).take(pa.array(used))
+        used, columns = np.diff(whole_at) > 0, [pa.array(keys), pack(spans, whole_at * 2)]
+        for chosen in (asked & ~crowded, asked & crowded):
+            some = own[chosen]
+            at = np.searchsorted(some["doc"], docs)
+            wide = np.stack([some["first"], some["starts"], some["anchor"], (each[chosen] & _OPEN) > 0], axis=1)
+            used |= np.diff(at) > 0
+            columns.append(pack(wide.astype("<i4").ravel(), at * 4))
+        yield pa.RecordBatch.from_arrays(columns, ["key", "whole", "asked", "counted"]).take(
+            pa.array(np.flatnonzero(used)))
+
+
+def _places(batch: pa.RecordBatch):
+    """Of the stretches that the third column lists: number of the document, first
+    start, number of starts, place of the anchor, and whether they are still open."""
+    listed, bounds = unpack(batch.column(2), "<i4")
+    doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds) // 4)
+    first, starts, anchor, is_open = listed.reshape(-1, 4).astype(np.int64).T
+    return doc, first, starts, anchor, is_open > 0
 
 
 def _texts(length: int):
-    """The text of each stretch to be compared, under the hash of what it shares.
+    """The text of each stretch to be compared, under the hash of its anchor."""
 
-    Around a crowded anchor, stretches are cut to few string starts and meet by
-    all the text that these have in common, which spreads them over tasks.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            data, offsets = text_buffers(batch.column(1))
+            doc, first, starts, anchor, is_open = _places(batch)
+            keys = batch.column(0).to_numpy()
+            meet = np.zeros(len(doc), np.uint64)
+            for low, high in pieces(offsets):
+                here = np.flatnonzero((doc >= low) & (doc < high))
+                centre = offsets[doc[here]] - offsets[low] + first[here] + anchor[here]
+                meet[here] = SpanHash(data[offsets[low]:offsets[high]]).spans(centre, centre + ANCHOR_BYTES)
+            for k in range(0, len(doc), 1 << 14):
+                d, b = doc[k:k + (1 << 14)], first[k:k + (1 << 14)]
+                sizes = starts[k:k + (1 << 14)] + length - 1
+                cuts = np.concatenate([[0], np.cumsum(sizes)])
+                take = np.repeat(offsets[d] + b - cuts[:-1], sizes) + np.arange(cuts[-1])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(meet[k:k + (1 << 14)].view(np.int64)), pa.array(keys[d]),
+                    pa.array(b.astype(np.int32)), pa.array(is_open[k:k + (1 << 14)]), pack(data[take], cuts)],
+                    ["meet", "key", "first", "open", "text"])
+
+    return run
+
+
+def _strings(length: int):
+    """Hashes of the anchor and of the text of every string in the stretches to be counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             data, offsets = text_buffers(batch.column(1))
-            asked, bounds = unpack(batch.column(2), "<i4")
-            asked, bounds = asked.reshape(-1, 4), bounds // 4
+            doc, first, starts, anchor, is_open = _places(batch)
             keys = batch.column(0).to_numpy()
-            doc = np.repeat(np.arange(len(keys)), np.diff(bounds))
-            first, starts, anchor, flags = (asked[:, k].astype(np.int64) for k in range(4))
-            rows = []
             for low, high in pieces(offsets):
                 here = np.flatnonzero((doc >= low) & (doc < high))
                 if not len(here):
                     continue
                 hashes = SpanHash(data[offsets[low]:offsets[high]])
-                begin = offsets[doc[here]] - offsets[low] + first[here]
-                centre = begin + anchor[here]
+                base = offsets[doc[here]] - offsets[low]
+                centre = base + first[here] + anchor[here]
                 meet = hashes.spans(centre, centre + ANCHOR_BYTES)
-                plain = (flags[here] & _CROWDED) == 0
-                rows.append((here[plain], first[here][plain], starts[here][plain], meet[plain]))
-                for k in np.flatnonzero(~plain):
-                    i = here[k]
-                    # Starts counted back from the anchor, in fixed groups.
-                    back = anchor[i] - np.arange(starts[i])
-                    for part in np.unique(back // _CROWD_SPLIT):
-                        mine = np.flatnonzero(back // _CROWD_SPLIT == part)
-                        latest = centre[k] - part * _CROWD_SPLIT
-                        earliest = latest - _CROWD_SPLIT + 1
-                        core = hashes.spans(np.array([latest]), np.array([earliest + length]))
-                        rows.append((np.array([i]), np.array([first[i] + mine[0]]), np.array([len(mine)]),
-                                     core + np.uint64(part + 1)))
-            if not rows:
-                continue
-            which, begin, count, meet = (np.concatenate(x) for x in zip(*rows))
-            for k in range(0, len(which), 1 << 14):
-                w, b, c = which[k:k + (1 << 14)], begin[k:k + (1 << 14)], count[k:k + (1 << 14)]
-                sizes = c + length - 1
-                cuts = np.concatenate([[0], np.cumsum(sizes)])
-                take = np.repeat(offsets[doc[w]] + b - cuts[:-1], sizes) + np.arange(cuts[-1])
+                count = starts[here]
+                row = np.repeat(np.arange(len(here)), count)
+                start = first[here][row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                text = hashes.spans(base[row] + start, base[row] + start + length)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(meet[k:k + (1 << 14)].view(np.int64)), pa.array(keys[doc[w]]),
-                    pa.array(b.astype(np.int32)), pa.array((flags[w] & _OPEN) > 0), pack(data[take], cuts)],
-                    ["meet", "key", "first", "open", "text"])
+                    pa.array(meet[row].view(np.int64)), pa.array(text.view(np.int64)),
+                    pa.array(keys[doc[here]][row]), pa.array(start.astype(np.int32)),
+                    pa.array(is_open[here][row])], ["anchor", "string", "key", "first", "open"])
 
     return run
 
 
+def _counted(strings: DataFrame) -> DataFrame:
+    """The open string starts whose string stands in several places.
+
+    Counts are summed within each task first.  Strings in a large part of all
+    places can only be few, so every task gets them; the others are joined.
+    """
+    by = ["anchor", "string"]
+    again = stored(strings.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1"), "string-counts")
+    places = again.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * _FREQUENT >= places
+    known = F.broadcast(again.where(frequent).select(*by))
+    still = strings.where("open")
+    found = still.join(known, by, "left_semi").unionByName(
+        still.join(known, by, "left_anti").join(again.where(~frequent), by, "left_semi"))
+    return found.select("key", F.col("first").alias("low"), (F.col("first") + 1).alias("high"))
+
+
 def _matches(length: int):
     """Index the stretches that meet, and report the string starts that occur again."""
 
@@ -341,14 +376,19 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _report(length, bits), "batch long, block int, base long, anchors binary, texts binary, often binary"),
         "text-anchors")
     answers = (reports.where("block >= 0").repartition("block").sortWithinPartitions("block")
-               .mapInArrow(_judge, "batch long, block int, anchors binary, texts binary"))
+               .mapInArrow(_judge(CROWD), "batch long, block int, anchors binary, texts binary"))
     plan = stored(reports.where("block = -1").select("batch", "block", "anchors", "texts")
                   .unionByName(answers).repartition("batch").sortWithinPartitions("batch")
-                  .mapInArrow(_plan, "key long, whole binary, asked binary"), "text-plan")
+                  .mapInArrow(_plan, "key long, whole binary, asked binary, counted binary"), "text-plan")
     edges = (source.select("key", "text").join(plan.where("length(asked) > 0").select("key", "asked"), "key")
              .mapInArrow(_texts(length), "meet long, key long, first int, open boolean, text binary"))
     found = (edges.repartition("meet").sortWithinPartitions("meet")
              .mapInArrow(_matches(length), "key long, low int, high int"))
+    crowded = plan.where("length(counted) > 0").select("key", "counted")
+    if not crowded.isEmpty():
+        found = found.unionByName(_counted(stored(
+            source.select("key", "text").join(crowded, "key").mapInArrow(
+                _strings(length), "anchor long, string long, key long, first int, open boolean"), "text-strings")))
     more = found.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("more"))
     marks = stored(plan.select("key", "whole").dropDuplicates(["key"]).join(more, "key", "left"), "text-marks")
     schema = source.select("rest").schema

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendbook.llm import jobs
+from lendbook.llm import jobs, repeated_text
 from lendbook.llm.benchmark_leaks import find_leaks
 from lendbook.llm.components import connected_components
 from lendbook.llm.language_mix import identify_languages, learn_languages
@@ -88,6 +88,27 @@ def test_crowded_anchors_are_split(spark, rows, monkeypatch):
     assert digest() == whole
 
 
+def test_no_task_gathers_a_passage_that_many_quote(spark, rows, monkeypatch):
+    rng = np.random.default_rng(8)
+    draw = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    passage = draw(500)
+    docs = spark.createDataFrame([(k, draw(300) + passage + draw(300), k) for k in range(60)], SCHEMA)
+    index = repeated_text._matches
+
+    def bounded(length):
+        def run(batches):
+            held = list(batches)
+            meets = Counter(x for b in held for x in b.column(0).to_pylist())
+            assert max(meets.values(), default=0) <= 8
+            yield from index(length)(iter(held))
+        return run
+
+    monkeypatch.setattr(repeated_text, "CROWD", 8)
+    monkeypatch.setattr(repeated_text, "_matches", bounded)
+    for row in remove_repeated_text(docs).collect():
+        assert row.n_spans == 1 and 500 <= row.n_removed < 510
+
+
 def test_run_index_finds_every_repeat():
     rng = np.random.default_rng(1)
     for _ in range(100):
