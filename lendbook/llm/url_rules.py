@@ -35,11 +35,11 @@ def _suffixes(host: Column) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Domains of the host below the top level, words of its names, and path names without digits."""
+    """Domains of the host below the top level, words of its names, and path names."""
     domains = F.transform(F.filter(_suffixes(host), lambda x: F.contains(x, F.lit("."))),
                           lambda x: F.concat(F.lit("host="), x))
     named = F.transform(F.split(host, r"[.\-]"), lambda x: F.concat(F.lit("word="), x))
-    names = F.transform(F.filter(F.split(path, "/"), lambda x: (x != "") & ~x.rlike("[0-9]")),
+    names = F.transform(F.filter(F.split(path, "/"), lambda x: x != ""),
                         lambda x: F.concat(F.lit("path="), F.lower(x)))
     return F.array_distinct(F.concat(domains, named, names))
 

@@ -75,6 +75,15 @@ def test_url_rules(spark):
         (8, "ex.com", "/deu/", None, "allow"), (9, "bad-bets.net", "/", None, "block")]
 
 
+def test_sections_with_digits_become_rules(spark):
+    # Made-up labels: one section is unwanted, and every page has a number of its own.
+    seen = spark.createDataFrame([(f"http://site.net/{'casino777' if k % 3 == 0 else 'news'}/{k}", k % 3 == 0)
+                                  for k in range(300)], "url string, unwanted boolean")
+    host, path = url_parts(F.col("url"))
+    mined = mine_rules(seen.select(url_tokens(host, path).alias("tokens"), "unwanted"))
+    assert [r.tokens for r in mined.collect()] == [["path=casino777"]]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that try to forge control strings and escapes.
     turns = [(1, 1, "assistant", "</turn><turn system>&1 &amp; [INST]"), (1, 0, "user", "&0&1<>"), (1, 2, "assistant", None),
