@@ -23,7 +23,6 @@ from lendbook.llm.text_arrays import LOWER, pieces, slices, text_buffers, words
 BINS = 1 << 15
 TEXTS_PER_LANGUAGE = 3000  # about as many labelled texts are learned from, at most
 _ROUNDS = 6
-_SURE = 0.98  # share from which no second language is looked for
 
 
 @dataclass(frozen=True)
@@ -117,9 +116,13 @@ def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.
     rank = np.argsort(-share, axis=1, kind="stable")
     chosen = np.zeros_like(share)
     chosen[np.arange(len(full)), rank[:, 0]] = 1
-    mixed = np.flatnonzero(share.max(axis=1) < _SURE)
+    # The log-likelihood is concave in the shares.  Its slope where the main language has
+    # all words thus bounds what another can gain, and most texts end here without loss.
+    size = np.diff(doc)[full]
+    main = chance[np.arange(len(chance)), np.repeat(rank[:, 0], size)]
+    gain = np.add.reduceat(chance / main[:, None], begin, axis=0).max(axis=1) - size
+    mixed = np.flatnonzero(gain > np.log(size + 1))
     if len(mixed):
-        size = np.diff(doc)[full]
         rows = np.concatenate([np.arange(begin[k], begin[k] + size[k]) for k in mixed])
         part, at = chance[rows], np.cumsum(size[mixed]) - size[mixed]
         allowed = chosen[mixed].copy()

@@ -186,6 +186,16 @@ def test_mixed_and_wordless_texts(spark, data_dir):
     assert all((found[k].lang_pred, found[k].score) == ("und", 0.0) for k in (2, 3, 4))
 
 
+def test_few_words_of_another_language_count(spark, data_dir):
+    docs = jobs.read(spark, data_dir, "documents")
+    words = {x: " ".join(r.text for r in docs.where(F.col("lang") == x).orderBy("doc_id").limit(40).collect()).split()
+             for x in ("en", "de")}
+    text = " ".join(words["en"][:6000] + words["de"][:60])
+    found = identify_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                               learn_languages(docs)).first()
+    assert found.lang_pred == "en" and 0.005 < found.shares["de"] < 0.02
+
+
 def test_empty_tables(spark, rows):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_jaccard_groups(none).count() == 0
