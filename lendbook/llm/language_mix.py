@@ -76,8 +76,9 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
                     total += np.bincount(of * BINS + bins[edge[0]:], minlength=total.size).reshape(total.shape)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    # One small table of counts per task; few tasks, as the sample is bounded.
-    parts = chosen.select(lang_col, text_col).coalesce(8).mapInArrow(count, "total binary").collect()
+    # One small table of counts per task; few tasks, as the sample is bounded.  The
+    # texts are read and chosen by as many tasks as the table has parts.
+    parts = chosen.select(lang_col, text_col).repartition(8).mapInArrow(count, "total binary").collect()
     total = sum(np.frombuffer(p.total, np.int64).reshape(len(languages), BINS) for p in parts)
     chance = (total + 0.5) / (total.sum(axis=1, keepdims=True) + 0.5 * BINS)
     return LanguageModel(languages, np.ascontiguousarray(np.log(chance).T.astype(np.float32)))

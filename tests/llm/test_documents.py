@@ -6,7 +6,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lendbook.llm import jobs, repeated_text
@@ -196,6 +198,18 @@ def test_few_words_of_another_language_count(spark, data_dir):
     assert found.lang_pred == "en" and 0.005 < found.shares["de"] < 0.02
 
 
+def test_labelled_texts_are_read_in_all_their_parts(spark, rows):
+    def texts(batches):
+        for batch in batches:
+            late = TaskContext.get().partitionId() >= 8
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(["late" if late else "early"] * len(batch)),
+                                              pa.array(["some words"] * len(batch))], ["doc_id", "lang", "text"])
+
+    model = learn_languages(spark.range(0, 400, 1, 20).mapInArrow(texts, "doc_id long, lang string, text string"))
+    assert model.languages == ("early", "late")
+    assert np.ptp(model.log_likelihood, axis=0).min() > 0
+
+
 def test_empty_tables(spark, rows):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_jaccard_groups(none).count() == 0
