@@ -1,14 +1,15 @@
 """Exact Jaccard join of documents on their word n-grams.
 
-The document by n-gram incidence matrix is multiplied with its transpose in
-blocks of columns.  Three size-derived bounds keep the product small without
-losing a pair of similarity ``t`` or more:
+Blocks of columns of the document by n-gram incidence matrix tell how many
+documents hold each n-gram.  Documents that share a rare one are candidates, and
+their whole sets are intersected.  Three size-derived bounds keep the candidates
+few without losing a pair of similarity ``t`` or more:
 
 * Of documents so similar, at most ``(1 - t) * size`` n-grams of either are
   missing in the other.  A document with more n-grams than that which occur
   nowhere else has no partner, and most documents end there.
-* The others are only multiplied over their rarest columns, one more than that
-  number, as any partner shares one of them.
+* The others only meet in their rarest columns, one more than that number, as
+  any partner shares one of them.
 * Of the columns that two documents share, the rarest comes first in both.  No
   more n-grams than each has from there on can be common; that must be enough
   for both sizes.
