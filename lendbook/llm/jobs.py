@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendbook.llm.benchmark_leaks import find_leaks
+from lendbook.llm.fill_in_middle import fill_in_middle, restore_order
 from lendbook.llm.language_mix import identify_languages, learn_languages
 from lendbook.llm.ngram_join import ngram_jaccard_groups
 from lendbook.llm.piece_encoding import decode_pieces, encode_pieces
@@ -105,3 +106,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages").select("page_id", "url")
     mined = mine_rules(labelled_pages(pages, read(spark, folder, "labels")))
     return judge_urls(pages, spark.createDataFrame(SECTION_RULES, "rule string, verdict string"), mined)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and as restored from that."""
+    moved = restore_order(fill_in_middle(read(spark, folder, "documents").select("doc_id", "text")))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
