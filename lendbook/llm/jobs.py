@@ -15,8 +15,10 @@ from lendbook.llm.ngram_join import ngram_jaccard_groups
 from lendbook.llm.piece_encoding import decode_pieces, encode_pieces
 from lendbook.llm.repeated_text import remove_repeated_text
 from lendbook.llm.rotated_codes import build_index, nearest
+from lendbook.llm.stored import stored
 from lendbook.llm.token_files import read_documents, write_tokens
 from lendbook.llm.url_rules import judge_urls, labelled_pages, mine_rules
+from lendbook.llm.vector_codes import codebooks_digest, compress, integer_vectors, learn_codebooks
 from lendbook.llm.warc import read_warc, write_warc
 from lendbook.session import work_dir
 
@@ -113,3 +115,14 @@ def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
     moved = restore_order(fill_in_middle(read(spark, folder, "documents").select("doc_id", "text")))
     return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every vector, the errors summed by label, and a digest of the codebooks."""
+    numbers = integer_vectors(read(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    books = learn_codebooks(numbers)
+    codes = stored(compress(numbers, books), "vector-codes")
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
