@@ -15,6 +15,7 @@ from lendbook.llm.ngram_join import ngram_jaccard_groups
 from lendbook.llm.piece_encoding import decode_pieces, encode_pieces
 from lendbook.llm.repeated_text import remove_repeated_text
 from lendbook.llm.rotated_codes import build_index, nearest
+from lendbook.llm.shuffled_shards import write_shuffled
 from lendbook.llm.stored import stored
 from lendbook.llm.token_files import read_documents, write_tokens
 from lendbook.llm.url_rules import judge_urls, labelled_pages, mine_rules
@@ -26,6 +27,7 @@ from lendbook.session import work_dir
 SECTION_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
                  ("com/fr/", "allow"), ("com/de/", "block"))
 END_OF_DOCUMENT = 2
+SHARDS = 40
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -126,3 +128,12 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in random order, as read from shards with equally many rows.
+    The size of a document is that of its text and 16 bytes for its entry in an index."""
+    docs = write_shuffled(read(spark, folder, "documents"), work_dir(spark, "shards"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                       F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
