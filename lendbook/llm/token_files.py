@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from lendbook.llm.stored import stored
 from lendbook.llm.word_cache import WordCache
 
 _PART_TEXT = 4 << 20  # text encoded at a time
+_TOGETHER = 4096  # words that the tokenizer sees as one text
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -35,12 +36,28 @@ def _encoder(tokenizer_json: str) -> tuple[WordCache, np.dtype]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
     kind = id_type(tokenizer.get_vocab_size())
-
-    def encode(words):
-        return [np.array(e.ids, kind).tobytes()
-                for e in tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that begin with a space
+    opens[[number for piece, number in tokenizer.get_vocab().items() if piece.startswith("Ġ")]] = True
+
+    def ids(texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    def encode(words: Sequence[str]) -> list[bytes]:
+        # Words with one space, in front, are encoded many at once: each begins at the next such id.
+        packed = [b""] * len(words)
+        single = [k for k, word in enumerate(words) if word and word.rfind(" ") != 0]
+        for k, found in zip(single, ids([words[k] for k in single])):
+            packed[k] = found.tobytes()
+        spaced = [k for k, word in enumerate(words) if word and word.rfind(" ") == 0]
+        for low in range(0, len(spaced), _TOGETHER):
+            some = spaced[low:low + _TOGETHER]
+            found = ids(["".join([words[k] for k in some])])[0]
+            cuts = np.append(np.flatnonzero(opens[found]), len(found)) * kind.itemsize
+            joined = found.tobytes()
+            for k, a, b in zip(some, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                packed[k] = joined[a:b]
+        return packed
 
     return WordCache(encode), kind
 
@@ -100,16 +117,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
     """Encode every whole text and write the ids to the new ``folder``, in order of ``id_col``.
 
     ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers
-    library, whose words begin at spaces.  ``end_id`` is appended to each
-    document.  A null text is empty, a null id is written as -1 and sorts
-    first, and repeated rows are repeated documents.  Returns the manifest:
+    library, whose words begin at spaces.  Names of its special tokens inside a
+    text become those tokens.  ``end_id`` is appended to each document.  A null
+    text is empty, a null id is written as -1 and sorts first, documents with
+    one id go by text, and repeated rows are repeated documents.  Returns the manifest:
     ``name``, ``start`` (position of the file's first token in the corpus),
     ``tokens`` and ``width`` (bytes per id).
     """
     storage, path = open_folder(folder)
     storage.create_dir(f"{path}/_temporary", recursive=True)
     ranged = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-              .repartitionByRange("id").sortWithinPartitions("id"))
+              .repartitionByRange("id").sortWithinPartitions("id", "text"))
     written = stored(ranged.mapInArrow(
         _writer(folder, tokenizer_json, end_id),
         "part long, kind string, temporary string, name string, tokens long, width long"), "token-manifest")
