@@ -26,7 +26,8 @@ from lendbook.llm.token_files import id_type
 from lendbook.llm.word_cache import WordCache
 
 _WORD = 7  # symbols of 9 bits in one comparison
-_PART_TEXT = 8 << 20  # text encoded at a time
+_PART_TEXT = 4 << 20  # text encoded at a time
+_INDEXED = 1 << 19  # characters of new words in one suffix array; a longer word has its own
 _SPACE = "▁"  # how pieces write a space
 
 
@@ -109,6 +110,16 @@ class PieceModel:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Packed piece ids of strings that each begin with the space before a word."""
+        found: list[bytes] = []
+        low = size = 0
+        for high, text in enumerate(texts):
+            if size and size + len(text) > _INDEXED:
+                found += self._encode(texts[low:high])
+                low, size = high, 0
+            size += len(text)
+        return found + self._encode(texts[low:])
+
+    def _encode(self, texts: Sequence[str]) -> list[bytes]:
         coded = [text.encode() for text in texts]
         sizes = np.array([len(x) for x in coded])
         data = np.frombuffer(b"".join(coded), np.uint8)

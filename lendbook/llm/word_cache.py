@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from itertools import islice
 
 MAX_WORDS = 300_000  # in each of two generations; words in use move to the younger one
+MAX_LENGTH = 200  # of a word that is kept: bounds the memory, whatever the texts hold
 
 
 class _Words(dict):
@@ -77,4 +78,7 @@ class WordCache:
         known.update(zip(new, islice(coded, len(ends), None)))
         for k, words in again:
             inner[k] = self._inner(words)
+        for word in new:
+            if len(word) > MAX_LENGTH:
+                del known[word]
         return [coded[2 * k] + packed + coded[2 * k + 1] for k, packed in enumerate(inner)]

@@ -20,6 +20,7 @@ from lendbook.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from lendbook.llm.repeated_text import remove_repeated_text
 from lendbook.llm.run_index import occurs_again
 from lendbook.llm.token_files import read_documents, write_tokens
+from lendbook.llm.word_cache import WordCache
 from lendbook.session import work_dir
 
 SCHEMA = "doc_id long, text string, size int"
@@ -156,14 +157,29 @@ def test_pieces_equal_the_library_and_come_back(spark, rows):
     assert sorted(map(tuple, back)) == sorted((k, t or "") for k, t, _ in rows)
 
 
+def test_very_long_words(spark, rows):
+    """Texts without spaces, longer than what is indexed or kept at a time."""
+    model = PieceModel(jobs.tokenizer_file("piece_bpe_32k.model"))
+    rng = np.random.default_rng(6)
+    text = "".join(rng.choice(list("abcdeé語"), 700_000))
+    words = WordCache(model.encode, lead=" ")
+    for given in (text, "some " + text[:300] + " words " + text[:300] + " " + text[:5], text[:600_000] + " end"):
+        assert words.texts([given])[0] == np.array(model.library.encode(given), model.kind).tobytes()
+    assert max(map(len, words._known)) < 300
+
+
 def test_token_files(spark, rows):
     from tokenizers import Tokenizer
 
     content = jobs.tokenizer_file("byte_bpe_50k.json").decode()
     folder = work_dir(spark, "test-tokens")
+    # Made up: a control token's name as plain text, alone, inside a word and between white space.
+    rows = [*rows, *((2000 + k, t, 0) for k, t in enumerate((
+        "a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|>b  <|endoftext|>\n c", "x <|endoftext|>", " <|endoftext|> <|end")))]
+    rows += [(10, "same id, other text", 0)]
     manifest = write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(3), folder, content, end_id=2)
     tokenizer, start, expected = Tokenizer.from_str(content), 0, []
-    for key, text, _ in sorted(rows, key=lambda r: r[0]):
+    for key, text, _ in sorted(rows, key=lambda r: (r[0], r[1] or "")):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.append((key, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
