@@ -1,110 +1,208 @@
 """Keys, links and schema patterns inferred from the data.
 
-Parquet declares no keys, so they are inferred: a table's primary key is its
-first column when that column is non-NULL and unique; a foreign key is an
-integer column named after another key (``..._from_<x>_id``, ``..._<x>_id``,
-or holding the key's stem as a word, like ``kob_acc_dt`` for ``acc_id``)
-whose values lie in that key.  Every test is one aggregate or one semi-join over the
-whole tables, all candidates of a kind in one job.
+Parquet declares no keys, so they are inferred.  A table's primary key is the
+smallest set of non-NULL columns that tells all rows apart, the one that comes
+first in column order if several are equally small; it is searched level by level from single columns up.  A
+foreign key is a set of columns named after another table's key
+(``..._from_<x>_id``, ``..._<x>_id``, the key's own name, or its stem as a
+word, like ``kob_acc_dt`` for ``acc_id``) whose values lie in that key.
+Distinct-count sketches rule out most candidates; the others are tested
+exactly, each by one aggregate or one semi-join over the whole tables, all
+candidates of a kind in one job.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendbook.plans.catalog import lender_tables
-from lendbook.session import checkpoint_dir
 
 FK_MIN_SHARE = 0.9
+MAX_KEY_COLUMNS = 4
 NESTED_SET_COLUMNS = (("lft", "rgt"), ("left_key", "right_key"), ("nleft", "nright"))
 
+# Types that keys are made of; amounts, fractions and nested values aren't.
+KEY_TYPES = ("tinyint", "smallint", "int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
+# Sketches of 2**12 counters err by 1.6 % (standard error): a set of columns whose estimate
+# lies this far below the number of rows isn't unique.
+_SKETCH_BITS, _UNIQUE_SHARE = 12, 0.9
+
+Keys = dict[str, tuple[str, ...]]  # key columns by table
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
-def primary_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """``relation_name, pos, column_name`` of tables whose first column is a key."""
-    parts = []
-    for name, df in tables.items():
-        c = df.columns[0]
-        parts.append(df.agg(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                            F.count(F.lit(1)).alias("n"), F.count(F.col(f"`{c}`")).alias("nn"),
-                            F.count_distinct(F.col(f"`{c}`")).alias("nd")))
-    checks = parts[0]
-    for p in parts[1:]:
-        checks = checks.unionByName(p)
-    keyed = checks.where((F.col("n") == F.col("nn")) & (F.col("nn") == F.col("nd")) & (F.col("n") > 0))
-    return keyed.select(F.upper("table_name").alias("relation_name"), F.lit(1).alias("pos"),
-                        "column_name", "table_name")
 
+def _column(name: str):
+    return F.col(f"`{name}`")
 
-def _candidates(tables: dict[str, DataFrame], keys: list[tuple[str, str]]) -> list[tuple]:
-    """(table, column, ref_table, ref_column) pairs suggested by names."""
+
+def _distinct_counts(tables: dict[str, DataFrame], sets: dict[str, list[tuple[str, ...]]]) -> dict[tuple, tuple]:
+    """Rows, rows without NULL and about how many different values, by table and set of columns.
+    One pass over each table's columns, whatever the number of sets."""
+    parts = []
+    for name, wanted in sets.items():
+        if not wanted:
+            continue
+        measures = []
+        for k, columns in enumerate(wanted):
+            whole = reduce(lambda a, b: a & b, [_column(c).isNotNull() for c in columns])
+            sketch = F.hll_sketch_agg(F.when(whole, F.xxhash64(*[_column(c) for c in columns])), F.lit(_SKETCH_BITS))
+            measures.append(F.struct(F.lit(k).alias("k"), F.count_if(whole).alias("filled"),
+                                     F.hll_sketch_estimate(sketch).alias("different")))
+        parts.append(tables[name].agg(F.count(F.lit(1)).alias("n"), F.array(*measures).alias("sets"))
+                     .select(F.lit(name).alias("t"), "n", F.inline("sets")))
+    if not parts:
+        return {}
+    return {(r.t, sets[r.t][r.k]): (r.n, r.filled, r.different) for r in _union(parts).collect()}
+
+
+def _unique(tables: dict[str, DataFrame], candidates: list[tuple[str, tuple[str, ...]]]) -> set[tuple]:
+    """Those candidates that hold no combination of values twice, tested exactly."""
+    if not candidates:
+        return set()
+    parts = [tables[name].groupBy(*[_column(c) for c in columns]).agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.lit(k).alias("k"), F.max("n").alias("most"))
+             for k, (name, columns) in enumerate(candidates)]
+    return {candidates[r.k] for r in _union(parts).where("most = 1").collect()}
+
+
+def find_keys(tables: dict[str, DataFrame], max_columns: int = MAX_KEY_COLUMNS) -> Keys:
+    """The key of every table that has one of at most ``max_columns`` columns.
+
+    Levelwise search: level n tests sets of n columns, of the tables that have
+    no smaller key.  Tables whose rows aren't even told apart by all their key
+    columns together leave after level 1.  A set can only be unique if its
+    columns' distinct counts multiply to the number of rows, and if its own
+    distinct count, from a sketch, comes near it; only then is it tested exactly,
+    for each table in column order until one set is found.
+    """
+    usable = {name: [f.name for f in df.schema.fields if f.dataType.simpleString() in KEY_TYPES]
+              for name, df in tables.items()}
+    singles = _distinct_counts(tables, {name: [(c,) for c in columns] for name, columns in usable.items()})
+    rows = {name: n for (name, _), (n, _, _) in singles.items()}
+    different = {(name, columns[0]): d for (name, columns), (n, filled, d) in singles.items() if filled == n > 0}
+    usable = {name: [c for c in columns if (name, c) in different] for name, columns in usable.items()}
+
+    def near(name: str, count: float) -> bool:
+        return count >= _UNIQUE_SHARE * rows[name]
+
+    found: Keys = {}
+    open_tables = [name for name, columns in usable.items() if columns]
+    for level in range(1, max_columns + 1):
+        sets = {}
+        for name in open_tables:
+            sets[name] = [c for c in combinations(usable[name], level)
+                          if near(name, reduce(lambda a, b: a * b, [different[name, x] for x in c], 1.0))]
+        if level > 1:
+            counts = _distinct_counts(tables, sets)
+            sets = {name: [c for c in wanted if near(name, counts[name, c][2])] for name, wanted in sets.items()}
+        while sets := {name: wanted for name, wanted in sets.items() if wanted and name not in found}:
+            found |= dict(_unique(tables, [(name, wanted.pop(0)) for name, wanted in sets.items()]))
+        open_tables = [name for name in open_tables if name not in found]
+        if level == 1:
+            whole = [(name, tuple(usable[name])) for name in open_tables]
+            open_tables = [name for name, _ in _unique(tables, whole)]
+    return found
+
+
+def primary_keys(spark: SparkSession, tables: dict[str, DataFrame], max_columns: int = MAX_KEY_COLUMNS) -> DataFrame:
+    """``relation_name, pos, column_name, table_name``: the key columns of every table that has a key."""
+    rows = [(name.upper(), pos, column, name) for name, columns in find_keys(tables, max_columns).items()
+            for pos, column in enumerate(columns, 1)]
+    return spark.createDataFrame(rows, "relation_name string, pos int, column_name string, table_name string")
+
+
+def _keys_of(pks: DataFrame) -> Keys:
+    """Key columns by table; as many rows as the schema has key columns."""
+    found: dict[str, list[str]] = {}
+    for r in pks.select("table_name", "pos", "column_name").orderBy("table_name", "pos").collect():
+        found.setdefault(r.table_name, []).append(r.column_name)
+    return {name: tuple(columns) for name, columns in found.items()}
+
+
+def _refers(column: str, key: str, same_table: bool, composite: bool) -> bool:
+    """Whether a column's name suggests that it holds values of a key column."""
+    low, key = column.lower(), key.lower()
+    stem = key[:-3] if key.endswith("_id") else ""
+    by_word = not composite and len(stem) > 1 and stem in low.split("_")[1:]
+    return low.endswith("_" + key) or (not same_table and (low == key or by_word))
+
+
+def _candidates(tables: dict[str, DataFrame], keys: Keys) -> list[tuple[str, tuple, str, tuple]]:
+    """(table, columns, referenced table, its key) suggested by names and types."""
     out = []
-    for name, df in tables.items():
-        own_key = next((c for t, c in keys if t == name), None)
-        for field in df.schema.fields:
-            col = field.name
-            if col == own_key or field.dataType.simpleString() not in ("bigint", "int"):
-                continue
-            tokens = col.lower().split("_")
-            for ref_table, ref_col in keys:
-                stem = ref_col.lower()[:-3] if ref_col.lower().endswith("_id") else None
-                by_suffix = col.endswith("_" + ref_col) and col != ref_col
-                by_token = stem is not None and len(stem) > 1 and stem in tokens[1:]
-                if (by_suffix or by_token) and (ref_table != name or by_suffix):
-                    out.append((name, col, ref_table, ref_col))
-            if re.search(r"parent", col) and own_key is not None:
-                out.append((name, col, name, own_key))
+    for (name, df), (ref_table, key) in product(tables.items(), keys.items()):
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        ref_types = dict(tables[ref_table].dtypes)
+        number = ("int", "bigint")
+        choices = []
+        for part in key:
+            fitting = [c for c, t in types.items()
+                       if (t in number and ref_types[part] in number or len(key) > 1 and t == ref_types[part])
+                       and (c,) != keys.get(name) and (name, c) != (ref_table, part)
+                       and (_refers(c, part, name == ref_table, len(key) > 1)
+                            or name == ref_table and len(key) == 1 and "parent" in c.lower())]
+            choices.append(fitting)
+        out += [(name, columns, ref_table, key) for columns in product(*choices) if len(set(columns)) == len(key)]
     return out
 
 
 def foreign_keys(spark: SparkSession, tables: dict[str, DataFrame], pks: DataFrame,
                  min_share: float = FK_MIN_SHARE) -> DataFrame:
-    """Id-named columns whose distinct non-NULL values mostly (``min_share``)
-    lie in the referenced key: ``relation_name, fk_name, column_name,
-    ref_relation, ref_column, pos, share``."""
-    keys = [(r.table_name, r.column_name) for r in pks.select("table_name", "column_name").collect()]
-    cands = _candidates(tables, keys)
+    """Columns whose distinct non-NULL values mostly (``min_share``) lie in the key
+    they are named after, one row per column pair, in the key's order:
+    ``relation_name, fk_name, column_name, ref_relation, ref_column, pos, share``."""
     schema = ("relation_name string, fk_name string, column_name string, ref_relation string, "
               "ref_column string, pos int, share double")
+    cands = _candidates(tables, _keys_of(pks))
     if not cands:
         return spark.createDataFrame([], schema)
     parts = []
-    for table, col, ref_table, ref_col in cands:
-        vals = tables[table].select(F.col(f"`{col}`").alias("v")).where(F.col("v").isNotNull()).distinct()
-        ref = tables[ref_table].select(F.col(f"`{ref_col}`").alias("v"), F.lit(1).alias("hit")).distinct()
-        parts.append(vals.join(ref, "v", "left").agg(
-            F.lit(table).alias("t"), F.lit(col).alias("c"), F.lit(ref_table).alias("rt"),
-            F.lit(ref_col).alias("rc"), F.count(F.lit(1)).alias("n"), F.count("hit").alias("m")))
-    checks = parts[0]
-    for p in parts[1:]:
-        checks = checks.unionByName(p)
-    share = F.col("m") / F.col("n")
-    return checks.where((F.col("n") > 0) & (share >= min_share)).select(
-        F.upper("t").alias("relation_name"),
-        F.concat(F.lit("FK_"), F.upper("t"), F.lit("_"), F.upper("c")).alias("fk_name"),
-        F.col("c").alias("column_name"), F.upper("rt").alias("ref_relation"),
-        F.col("rc").alias("ref_column"), F.lit(1).alias("pos"), share.alias("share"))
+    for k, (table, columns, ref_table, key) in enumerate(cands):
+        places = [f"v{i}" for i in range(len(key))]
+        values = tables[table].select(*[_column(c).alias(v) for c, v in zip(columns, places)]).dropna().distinct()
+        ref = tables[ref_table].select(*[_column(c).alias(v) for c, v in zip(key, places)], F.lit(1).alias("hit"))
+        parts.append(values.join(ref, places, "left").agg(
+            F.lit(k).alias("k"), F.count(F.lit(1)).alias("n"), F.count("hit").alias("m")))
+    rows = []
+    for r in _union(parts).where("n > 0").collect():
+        if r.m >= min_share * r.n:
+            table, columns, ref_table, key = cands[r.k]
+            name = "_".join(["FK", table, *columns]).upper()
+            rows += [(table.upper(), name, c, ref_table.upper(), part, pos, r.m / r.n)
+                     for pos, (c, part) in enumerate(zip(columns, key), 1)]
+    return spark.createDataFrame(rows, schema)
 
 
 def catalog_indexes(pks: DataFrame, fks: DataFrame, grouped: bool = False) -> DataFrame:
     """Indexes that do not back a foreign key: the unique key index of every
-    keyed table (flat: one row per column; grouped: columns as a list)."""
-    idx = pks.select("relation_name", F.concat(F.lit("PK_"), F.col("relation_name")).alias("index_name"),
-                     F.lit("UNIQUE").alias("uniqueness"), "pos", "column_name")
-    backing = fks.select("relation_name", "column_name").distinct()
-    idx = idx.join(backing, ["relation_name", "column_name"], "left_anti")
-    if not grouped:
-        return idx
-    return idx.groupBy("relation_name", "index_name", "uniqueness").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", "column_name"))),
-                    lambda s: s["column_name"]).alias("columns"))
+    keyed table (flat: one row per column; grouped: columns as a list).  An
+    index backs a link when both have the same columns in the same order."""
+    def columns(df: DataFrame, *by: str) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct("pos", "column_name")))
+        return df.groupBy(*by).agg(F.transform(ordered, lambda s: s["column_name"]).alias("columns"))
+
+    indexes = columns(pks, "relation_name").join(
+        columns(fks, "relation_name", "fk_name"), ["relation_name", "columns"], "left_anti").select(
+        "relation_name", F.concat(F.lit("PK_"), "relation_name").alias("index_name"),
+        F.lit("UNIQUE").alias("uniqueness"), "columns")
+    if grouped:
+        return indexes
+    return indexes.select("relation_name", "index_name", "uniqueness", F.posexplode("columns").alias("pos", "column_name")) \
+        .withColumn("pos", F.col("pos") + 1)
 
 
 def fk_degree(relations: DataFrame, fks: DataFrame, k: int = 10) -> DataFrame:
     """Outgoing, incoming and total links per table, the k best-linked tables
     marked as hubs, and tables without any link marked as unlinked."""
+    fks = fks.where("pos = 1")  # a link of several columns counts once
     out_ = fks.groupBy("relation_name").agg(F.count(F.lit(1)).alias("out_links"))
     in_ = fks.groupBy(F.col("ref_relation").alias("relation_name")).agg(
         F.count(F.lit(1)).alias("in_links"))
@@ -132,10 +230,10 @@ def schema_patterns(spark: SparkSession, tables: dict[str, DataFrame], pks: Data
     its ids.
     """
     rows_schema = "relation_name string, pattern string, target string"
-    parts = [fks.where(F.col("relation_name") == F.col("ref_relation")).select(
+    parts = [fks.where((F.col("relation_name") == F.col("ref_relation")) & (F.col("pos") == 1)).select(
         "relation_name", F.lit("self_reference").alias("pattern"),
         F.concat_ws(".", "ref_relation", "ref_column").alias("target"))]
-    keys = [(r.table_name, r.column_name) for r in pks.select("table_name", "column_name").collect()]
+    keys = [(name, columns[0]) for name, columns in _keys_of(pks).items() if len(columns) == 1]
     for name, df in tables.items():
         cols = {c.lower(): c for c in df.columns}
         for low, col in cols.items():
@@ -174,9 +272,7 @@ def schema_patterns(spark: SparkSession, tables: dict[str, DataFrame], pks: Data
 
 def _keys(spark, base_dir):
     tables = lender_tables(spark, base_dir)
-    checkpoint_dir(spark)
-    pks = primary_keys(spark, tables).checkpoint()
-    return tables, pks
+    return tables, primary_keys(spark, tables)
 
 
 def run_catalog_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
