@@ -1,7 +1,8 @@
 """Reusable relational operators: best row per key, validity intervals,
-semi/anti joins, the row-or-children join, reachability, marker labels and
+as-of joins, semi/anti joins, the row-or-children join, reachability, marker labels and
 salted joins for hot keys."""
 
+from lendbook.operators.asof import valid_asof
 from lendbook.operators.relational import (anti, first_label, flag_exists, row_counter,
                                            self_or_children, semi, top1_per_key,
                                            valid_on)
@@ -9,4 +10,4 @@ from lendbook.operators.graph import reachable
 from lendbook.operators.skew import hot_keys, salted_join
 
 __all__ = ["anti", "first_label", "flag_exists", "hot_keys", "reachable", "row_counter",
-           "salted_join", "self_or_children", "semi", "top1_per_key", "valid_on"]
+           "salted_join", "self_or_children", "semi", "top1_per_key", "valid_asof", "valid_on"]

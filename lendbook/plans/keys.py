@@ -195,8 +195,8 @@ def catalog_indexes(pks: DataFrame, fks: DataFrame, grouped: bool = False) -> Da
         F.lit("UNIQUE").alias("uniqueness"), "columns")
     if grouped:
         return indexes
-    return indexes.select("relation_name", "index_name", "uniqueness", F.posexplode("columns").alias("pos", "column_name")) \
-        .withColumn("pos", F.col("pos") + 1)
+    return indexes.select("relation_name", "index_name", "uniqueness", F.posexplode("columns").alias(
+        "pos", "column_name")).withColumn("pos", F.col("pos") + 1)
 
 
 def fk_degree(relations: DataFrame, fks: DataFrame, k: int = 10) -> DataFrame:
