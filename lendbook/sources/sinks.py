@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +39,57 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, target: str,
     return new
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch as partition ``batch_id`` of ``path``.
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Store one micro-batch as partition ``batch_id`` of ``path``, or of each
+    partition ``by`` other columns.
 
     Overwriting exactly that partition makes a replayed batch idempotent:
     it rewrites the same partition with the same rows.
     """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*by, "batch_id").parquet(path))
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
+_MERGES = "through bigint, rows string"
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All rows of a batch-keyed table that can be the latest of their key: the
+    last merged part and the batches after it.  ``schema`` without ``batch_id``
+    lets a table be read that has no batch yet."""
+    merges = read_or_empty(spark, f"{path}/_merged/log", StructType.fromDDL(_MERGES))
+    last = merges.orderBy(F.desc("through"), "rows").first()
+    if schema is None:
+        batches = spark.read.parquet(path)
+    else:
+        batches = read_or_empty(spark, path, StructType([*schema.fields]).add("batch_id", "long"))
+    if last is None:
+        return batches
+    merged = spark.read.schema(batches.schema).parquet(f"{path}/_merged/{last['rows']}")
+    return merged.unionByName(batches.where(F.col("batch_id") > last.through))
+
+
+def merge_batches(spark: SparkSession, path: str, keys: Sequence[str], through: int) -> None:
+    """Merge the batches up to ``through`` into one part with one row per key.
+
+    Readers change over with a single small file, written when the part is
+    complete, and none sees a half-merged table.  Files of merged batches stay
+    for readers that have begun; storage rules may remove them later.
+    """
+    rows = read_batches(spark, path).where(F.col("batch_id") <= through)
+    name = f"rows-{through}-{uuid.uuid4().hex}"
+    latest_by_key(rows, keys, keep_order=True).write.parquet(f"{path}/_merged/{name}")
+    spark.createDataFrame([(through, name)], _MERGES).coalesce(1).write.mode("append").parquet(f"{path}/_merged/log")
+
+
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: str = "batch_id", keep_order: bool = False) -> DataFrame:
     """Current rows of a batch-keyed upsert table: per key, the row of the
     latest batch."""
     values = [c for c in df.columns if c not in keys and c != order]
     packed = F.max(F.struct(F.col(order), *[F.col(c) for c in values])).alias("_last")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col("_last." + c).alias(c) for c in values])
+    kept = [*values, order] if keep_order else values
+    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col("_last." + c).alias(c) for c in kept])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
