@@ -253,6 +253,22 @@ def read_packets(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def write_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame, sys_accounts: DataFrame,
+                  target: str, days: list[dt.date], un_id: int = 0, kind: int = PACKET_KIND,
+                  rules: ExportRules = DEFAULT_RULES, canonical_map: DataFrame | None = None) -> None:
+    """Build the packets of some days and replace exactly these in ``target``."""
+    if not days:
+        return
+    in_range = postings.where(F.col("kob_ol_date").isin(days))
+    exportable = postings_exportable(postings_enriched(in_range, accounts, sys_accounts), rules)
+    todo = spark.createDataFrame([(d,) for d in days], "pck_date date")
+    rows = build_packets(spark, exportable, todo, kind, un_id, canonical_map)
+    # Rebalancing on the day lets adaptive execution split a day with very
+    # many lines over several tasks (and files) and merge small days.
+    (rows.hint("rebalance", "pck_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date", "pck_kind").parquet(target))
+
+
 def export_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame,
                    sys_accounts: DataFrame, target: str, begin, end, un_id: int = 0,
                    full_recreate: bool = False, kind: int = PACKET_KIND,
@@ -276,15 +292,7 @@ def export_packets(spark: SparkSession, postings: DataFrame, accounts: DataFrame
     # One row per day of the range: a parameter-sized list, so the days to
     # build are taken to the driver and become a pushed-down IN filter.
     todo_days = [r.pck_date for r in plan.where(F.col("action") != "keep").collect()]
-    if todo_days:
-        in_range = postings.where(F.col("kob_ol_date").isin(todo_days))
-        exportable = postings_exportable(postings_enriched(in_range, accounts, sys_accounts), rules)
-        todo = spark.createDataFrame([(d,) for d in todo_days], "pck_date date")
-        rows = build_packets(spark, exportable, todo, kind, un_id, canonical_map)
-        # Rebalancing on the day lets adaptive execution split a day with very
-        # many lines over several tasks (and files) and merge small days.
-        (rows.hint("rebalance", "pck_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("pck_date", "pck_kind").parquet(target))
+    write_packets(spark, postings, accounts, sys_accounts, target, todo_days, un_id, kind, rules, canonical_map)
     return (read_packets(spark, target)
             .where((F.col("pck_date") >= lit_date(b)) & (F.col("pck_date") <= lit_date(e))
                    & (F.col("pck_kind") == kind))
