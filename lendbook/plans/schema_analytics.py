@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendbook.operators.graph import reachable
+from lendbook.operators.graph import closure
 from lendbook.plans.catalog import lender_columns
 from lendbook.sources.tables import read_table
 
@@ -54,12 +54,25 @@ def routine_call_graph(routines: DataFrame, catalog_id: str = "prod") -> DataFra
 def routine_call_closure(edges: DataFrame) -> DataFrame:
     """Every routine reachable from each caller through one or more calls,
     with the fewest hops; a routine on a cycle reaches itself."""
-    start = edges.select(F.col("caller").alias("root"), F.col("callee").alias("node"),
-                         F.lit(1).alias("depth"))
-    reached = reachable(start, edges.select(F.col("caller").alias("src"),
-                                            F.col("callee").alias("dst")))
-    return reached.select(F.col("root").alias("caller"), F.col("node").alias("callee"),
-                          F.col("depth").cast("int").alias("hops"))
+    reached = closure(edges.select(F.col("caller").alias("src"), F.col("callee").alias("dst")))
+    return reached.select(F.col("src").alias("caller"), F.col("dst").alias("callee"), F.col("steps").alias("hops"))
+
+
+def table_change_impact(routines: DataFrame, calls: DataFrame, catalog_id: str = "prod") -> DataFrame:
+    """Routines that a change to a table can affect: those that name it in their
+    source as a whole word or stand on it (0 hops), and all that call these,
+    directly or through others, with the fewest calls between.  ``calls`` is
+    the result of :func:`routine_call_closure`."""
+    r = _catalog(routines, catalog_id).withColumn("relation", F.upper(F.trim("relation_name")))
+    tables = r.where("relation != ''").select(F.col("relation").alias("table_name")).distinct()
+    words = F.transform(F.regexp_extract_all("routine_source", F.lit(IDENT), 0), lambda w: F.upper(w))
+    named = F.array_distinct(F.concat(F.coalesce(words, F.array().cast("array<string>")), F.array("relation")))
+    uses = (r.select(F.col("name").alias("routine_name"), F.explode(named).alias("table_name"))
+            .join(tables, "table_name").distinct())
+    callers = calls.join(uses.withColumnRenamed("routine_name", "callee"), "callee").select(
+        "table_name", F.col("caller").alias("routine_name"), "hops")
+    return (uses.withColumn("hops", F.lit(0)).unionByName(callers)
+            .groupBy("table_name", "routine_name").agg(F.min("hops").alias("hops")))
 
 
 def routines_near_hubs(routines: DataFrame, hubs=HUB_TABLES, min_hubs: int = 2, k: int = 14,
@@ -136,6 +149,10 @@ def run_routine_call_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     return routine_call_closure(run_routine_call_graph(spark, base_dir))
 
 
+def run_table_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_change_impact(read_table(spark, base_dir, "routine_sources"), run_routine_call_closure(spark, base_dir))
+
+
 def run_routines_near_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
     return routines_near_hubs(read_table(spark, base_dir, "routine_sources"))
 

@@ -55,3 +55,23 @@ def test_hot_keys_and_salted_join_equal_plain_join(spark):
         plain = sorted((tuple(r) for r in fact.join(dim, "k", how).collect()), key=repr)
         salted = sorted((tuple(r) for r in salted_join(fact, dim, "k", hot, salts=8, how=how).collect()), key=repr)
         assert salted == plain
+
+
+def test_closure_takes_few_rounds(spark, monkeypatch):
+    from lendbook.operators.graph import closure
+    # A chain of 70 nodes with a cycle, a shortcut, a loop and a lonely pair.
+    edges = [(k, k + 1) for k in range(70)] + [(30, 20), (0, 10), (5, 5), (100, 101), (100, 101), (None, 3), (3, None)]
+    steps = {}
+    for root in {a for a, _ in edges if a is not None}:
+        frontier, n = {root}, 0
+        while frontier:
+            n += 1
+            frontier = {b for a, b in edges if a in frontier and b is not None} - {b for r, b in steps if r == root}
+            steps |= {(root, b): n for b in frontier}
+    rounds = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: rounds.append(1) or checkpoint(df, *a))
+    found = closure(spark.createDataFrame(edges, "src int, dst int")).collect()
+    assert sorted(map(tuple, found)) == sorted((a, b, n) for (a, b), n in steps.items())
+    assert len(rounds) <= 10  # nodes, edges and one for each doubling of the length
+    assert closure(spark.createDataFrame([], "src int, dst int")).count() == 0

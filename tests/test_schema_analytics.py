@@ -8,6 +8,7 @@ from tests.oracle import assert_same_rows
 JOBS = {
     "routine_call_graph": sa.run_routine_call_graph,
     "routine_call_closure": sa.run_routine_call_closure,
+    "table_change_impact": sa.run_table_change_impact,
     "routines_near_hubs": sa.run_routines_near_hubs,
     "routine_categories": sa.run_routine_categories,
     "catalog_diff": sa.run_catalog_diff,
