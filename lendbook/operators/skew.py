@@ -4,25 +4,31 @@ A key holding a large share of the fact rows (the main cash desk in the
 postings) would put all of them into one join task.  The hot keys are found
 first (one aggregate over the key columns; at most ``1 / min_share`` keys can
 qualify, so the list reaching the driver is bounded), then only those keys
-are salted: their fact rows spread over ``salts`` tasks by a hash of the row
-(a quarter of the shuffle partitions, so a larger cluster splits them further),
-and their few dimension rows are repeated once per salt.  Every other key
-joins as usual.
+are salted: each one's fact rows are spread by a hash of the row over as many
+tasks as its share of the rows asks for, more on a larger cluster, and its few
+dimension rows are repeated as often.  Every other key joins as usual.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SHARE = 0.01
-MIN_SALTS = 16
+TASKS_PER_SHARE = 2  # a key with a tenth of the rows is spread over a fifth of the shuffle partitions
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE) -> dict[str, list]:
-    """Values of each key column that hold at least ``min_share`` of the rows.
+class HotKey(NamedTuple):
+    value: Column
+    share: float  # of all rows
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE) -> dict[str, list[HotKey]]:
+    """Values of each key column that hold at least ``min_share`` of the rows, with their shares.
 
     One aggregate counts every (column, value) pair and, under a marker
     pair, all rows; the marker always ranks first, so the top of the counts
@@ -43,29 +49,27 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE) -
     found = {k: [] for k in keys}
     for r in top:
         if r.col != marker and r.n >= min_share * total:
-            found[r.col].append(r.val)
+            found[r.col].append((r.val, r.n / total))
     types = {f.name: f.dataType for f in df.schema.fields}
-    return {k: [F.lit(v).cast(types[k]) for v in vals] for k, vals in found.items()}
+    return {k: [HotKey(F.lit(v).cast(types[k]), share) for v, share in vals] for k, vals in found.items()}
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Tasks over which the rows of one hot key are spread."""
-    return max(MIN_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+def salt_count(spark: SparkSession, share: float) -> int:
+    """Tasks over which the rows of a hot key are spread."""
+    return max(2, math.ceil(TASKS_PER_SHARE * share * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int | None = None,
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list[HotKey], salts: int | None = None,
                 how: str = "inner") -> DataFrame:
-    """``fact.join(dim, key, how)`` with the ``hot`` key values split over
-    ``salts`` tasks.  ``dim`` must hold ``key`` under the same name."""
+    """``fact.join(dim, key, how)`` with every ``hot`` key value split over
+    several tasks: ``salts``, or a number that follows from its share.  ``dim``
+    must hold ``key`` under the same name."""
     if not hot:
         return fact.join(dim, key, how)
-    salts = salts or salt_count(fact.sparkSession)
-    is_hot_f = F.col(key).isin(*hot)
+    count = F.lit(1)
+    for value, share in hot:
+        count = F.when(F.col(key) == value, salts or salt_count(fact.sparkSession, share)).otherwise(count)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-    f = fact.withColumn("_salt", F.when(is_hot_f, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    zero = F.lit(0).cast("long")
-    d = dim.withColumn("_salt", F.explode(
-        F.when(F.col(key).isin(*hot), F.sequence(zero, F.lit(salts - 1).cast("long")))
-        .otherwise(F.array(zero))))
-    f = f.withColumn("_salt", F.col("_salt").cast("long"))
+    f = fact.withColumn("_salt", F.pmod(row_hash, count.cast("long")))
+    d = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1)))
     return f.join(d, [key, "_salt"], how).drop("_salt")

@@ -150,7 +150,8 @@ def run_routine_call_closure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_table_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table_change_impact(read_table(spark, base_dir, "routine_sources"), run_routine_call_closure(spark, base_dir))
+    return table_change_impact(read_table(spark, base_dir, "routine_sources"),
+                               run_routine_call_closure(spark, base_dir))
 
 
 def run_routines_near_hubs(spark: SparkSession, base_dir: str) -> DataFrame:

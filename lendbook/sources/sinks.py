@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +70,10 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     return merged.unionByName(batches.where(F.col("batch_id") > last.through))
 
 
-def merge_batches(spark: SparkSession, path: str, keys: Sequence[str], through: int) -> None:
-    """Merge the batches up to ``through`` into one part with one row per key.
+def merge_batches(spark: SparkSession, path: str, keys: Sequence[str], through: int,
+                  combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Merge the batches up to ``through`` into one part with one row per key: the
+    latest, or what ``combine`` makes of the rows.
 
     Readers change over with a single small file, written when the part is
     complete, and none sees a half-merged table.  Files of merged batches stay
@@ -79,7 +81,9 @@ def merge_batches(spark: SparkSession, path: str, keys: Sequence[str], through:
     """
     rows = read_batches(spark, path).where(F.col("batch_id") <= through)
     name = f"rows-{through}-{uuid.uuid4().hex}"
-    latest_by_key(rows, keys, keep_order=True).write.parquet(f"{path}/_merged/{name}")
+    merged = combine(rows).withColumn("batch_id", F.lit(through).cast("long")) if combine else latest_by_key(
+        rows, keys, keep_order=True)
+    merged.write.parquet(f"{path}/_merged/{name}")
     spark.createDataFrame([(through, name)], _MERGES).coalesce(1).write.mode("append").parquet(f"{path}/_merged/log")
 
 

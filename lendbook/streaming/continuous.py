@@ -5,8 +5,8 @@ Sources are read with declared schemas.  Results go to batch-keyed tables:
 every micro-batch is written as its own ``batch_id`` partition with a
 dynamic partition overwrite, so a batch replayed after a failure rewrites
 the same partition with the same rows, and the checkpoint records which
-batches are done.  Readers take, per key, the row of the latest batch.  Every
-``MERGE_EVERY`` batches the older ones are merged, so that readers open few
+batches are done.  Readers take, per key, the row of the latest batch, or the
+sum of all.  Every ``MERGE_EVERY`` batches the older ones are merged, so that readers open few
 files however long a stream runs.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lendbook.functions.core import SUM_MONEY
 from lendbook.plans import events as ev
 from lendbook.plans import ledger as lg
 from lendbook.plans import payments as pm
@@ -33,12 +34,12 @@ SUMMARY_KEYS = ["kob_ol_date", "kob_acc_dt", "kob_acc_kt", "kob_detail_id"]
 MERGE_EVERY = 100
 
 
-def _upsert(spark: SparkSession, sink: str, keys: list[str], merge_every: int):
-    """Batch writer of an upsert table.  The newest batch may be replayed, so it is never merged."""
+def _store(spark: SparkSession, sink: str, keys: list[str], merge_every: int, prepare=None, combine=None):
+    """Batch writer of a batch-keyed table.  The newest batch may be replayed, so it is never merged."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, sink, batch_id)
+        write_batch_partition(prepare(batch) if prepare else batch, sink, batch_id)
         if batch_id and batch_id % merge_every == 0:
-            merge_batches(spark, sink, keys, batch_id - 1)
+            merge_batches(spark, sink, keys, batch_id - 1, combine)
 
     return write
 
@@ -57,36 +58,37 @@ def _start(df_writer, checkpoint: str, available_now: bool, name: str) -> Stream
     return w.start()
 
 
+def _add_up(summaries: DataFrame) -> DataFrame:
+    """One summary of several: counts and sums per group."""
+    sums = [F.sum(c).cast(SUM_MONEY).alias(c) for c in ("summa", "summa_val", "summa_tax_dt", "summa_tax_kt")]
+    return summaries.groupBy(*SUMMARY_KEYS).agg(F.sum("n").alias("n"), *sums)
+
+
 def start_posting_summary_stream(spark: SparkSession, source_dir: str, accounts: DataFrame,
                                  sys_accounts: DataFrame, sink: str, checkpoint: str,
                                  rules: lg.ExportRules = lg.DEFAULT_RULES,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True,
-                                 use_rocksdb: bool = True,
-                                 hot_accounts: dict | None = None,
                                  merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep the exportable posting summary current as postings arrive.
 
-    A stateful aggregation without a watermark: a posting arriving days
-    after its date updates the group of its own date, and no delay drops a
-    row.  The state holds one row per summary group (RocksDB keeps it off
-    the heap); each batch emits the groups it changed with their full
-    totals, which the sink upserts.  ``hot_accounts``, found in earlier
-    postings (:func:`lendbook.plans.ledger.hot_accounts_of`), are spread over
-    many join tasks.
+    Each batch adds the sums of its own postings, under the day they belong to,
+    so a posting that arrives days late counts like any other and no state grows
+    with the ledger.  Readers and merges add the batches up.  Every batch finds
+    its own hot accounts, so one that becomes busy while the stream runs is
+    spread over many join tasks from its next batch on.
     """
-    if use_rocksdb:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    def summary(batch: DataFrame) -> DataFrame:
+        return lg.posting_summary(lg.postings_exportable(lg.postings_enriched(batch, accounts, sys_accounts), rules))
+
     stream = _source(spark, "kn_operbook", source_dir, max_files_per_trigger)
-    summary = lg.posting_summary(lg.postings_exportable(
-        lg.postings_enriched(stream, accounts, sys_accounts, hot_accounts), rules))
-    writer = summary.writeStream.outputMode("update").foreachBatch(_upsert(spark, sink, SUMMARY_KEYS, merge_every))
+    writer = stream.writeStream.outputMode("append").foreachBatch(
+        _store(spark, sink, SUMMARY_KEYS, merge_every, summary, _add_up))
     return _start(writer, checkpoint, available_now, "posting_summary_stream")
 
 
 def read_posting_summary(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_by_key(read_batches(spark, sink), SUMMARY_KEYS).select(
-        *SUMMARY_KEYS, "n", "summa", "summa_val", "summa_tax_dt", "summa_tax_kt")
+    return _add_up(read_batches(spark, sink))
 
 
 def start_payment_routing_stream(spark: SparkSession, source_dir: str, kontract: DataFrame,
@@ -98,7 +100,7 @@ def start_payment_routing_stream(spark: SparkSession, source_dir: str, kontract:
     contracts); the routing table is upserted by ``esm_id``."""
     stream = _source(spark, "extsysmain", source_dir, max_files_per_trigger)
     routed = pm.payment_routing(stream, kontract)
-    writer = routed.writeStream.outputMode("append").foreachBatch(_upsert(spark, sink, ["esm_id"], merge_every))
+    writer = routed.writeStream.outputMode("append").foreachBatch(_store(spark, sink, ["esm_id"], merge_every))
     return _start(writer, checkpoint, available_now, "payment_routing_stream")
 
 
@@ -153,7 +155,7 @@ def start_contact_history_stream(spark: SparkSession, source_dir: str, sink: str
     if use_rocksdb:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     days = ev.contact_days(_source(spark, "contdata_log", source_dir, max_files_per_trigger))
-    writer = days.writeStream.outputMode("update").foreachBatch(_upsert(spark, sink, CONTACT_DAY, merge_every))
+    writer = days.writeStream.outputMode("update").foreachBatch(_store(spark, sink, CONTACT_DAY, merge_every))
     return _start(writer, checkpoint, available_now, "contact_history_stream")
 
 

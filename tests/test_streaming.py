@@ -114,3 +114,31 @@ def test_event_batch_reads_only_its_days(spark, data_dir, capsys):
     days = [r[0] for r in st.read_bureau_events(spark, sink).select("bev_event_date").distinct().limit(2).collect()]
     st._events_of_days(spark, sink, days).explain()
     assert re.search(r"PartitionFilters: \[[^\]]*bev_event_date", capsys.readouterr().out)
+
+
+def test_account_that_becomes_hot_is_spread_from_its_next_batch_on(spark, data_dir, monkeypatch):
+    """The second batch's postings all debit one account, which the first hardly uses; sums are merged in between."""
+    postings, accounts, sys_accounts = (
+        read_table(spark, data_dir, n) for n in ("kn_operbook", "ref_account", "sys_accbalance"))
+    busy = accounts.where("acc_object_kind = 1").orderBy("acc_id").first().acc_id
+    root, found = work_dir(spark, "hot"), []
+    join = ledger.salted_join
+
+    def noted(fact, dim, key, hot, *rest, **named):
+        found.append((key, {h.share for h in hot if h.share > 0.9}))
+        return join(fact, dim, key, hot, *rest, **named)
+
+    monkeypatch.setattr(ledger, "salted_join", noted)
+    whole = None
+    for part in (postings.where("kob_id % 2 = 0"),
+                 postings.where("kob_id % 2 = 1").withColumn("kob_acc_dt", F.lit(busy))):
+        whole = part if whole is None else whole.unionByName(part)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        found.clear()
+        st.start_posting_summary_stream(spark, f"{root}/feed", accounts, sys_accounts, f"{root}/sink", f"{root}/ckpt",
+                                        merge_every=1).awaitTermination()
+        shares = dict(found)
+    assert shares["kob_acc_dt"] == {1.0}
+    expected = ledger.posting_summary(ledger.postings_exportable(
+        ledger.postings_enriched(whole, accounts, sys_accounts)))
+    _same(st.read_posting_summary(spark, f"{root}/sink"), expected)
