@@ -78,5 +78,13 @@ def payload_field(col: Column, key: str) -> Column:
     return F.coalesce(value, F.lit(""))
 
 
+def render_blob(col: Column, text: bool) -> Column:
+    """A binary value for a text export: text as UTF-8, with U+FFFD in place of
+    bytes that form no character, anything else as its size."""
+    if text:
+        return F.make_valid_utf8(col.cast("string"))
+    return F.when(col.isNotNull(), F.format_string("<BLOB BINARY, %d bytes>", F.octet_length(col)))
+
+
 def decimal_lit(text: str) -> Column:
     return F.lit(Decimal(text))

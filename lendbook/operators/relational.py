@@ -82,6 +82,24 @@ def first_label(col: Column, markers: Sequence[tuple[str, str]], default: str =
     return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
 
 
+def running_sum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to each row in ``order``, whose values differ.
+
+    Like :func:`row_counter`, sums within range partitions and adds what the
+    partitions before hold, so no task sees the whole table.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "summed")
+    df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    up_to = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_total")).select(
+        "_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    return (ranged.withColumn(name, F.sum(value).over(up_to)).join(totals, "_pid")
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_pid", "_before"))
+
+
 def row_counter(df: DataFrame, order: Sequence[str], name: str = "counter") -> DataFrame:
     """Number all rows 1..n in ``order`` (which must be a total order).
 

@@ -20,11 +20,11 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendbook.operators.relational import running_sum
 from lendbook.plans.catalog import lender_tables
 
 FK_MIN_SHARE = 0.9
 MAX_KEY_COLUMNS = 4
-NESTED_SET_COLUMNS = (("lft", "rgt"), ("left_key", "right_key"), ("nleft", "nright"))
 
 # Types that keys are made of; amounts, fractions and nested values aren't.
 KEY_TYPES = ("tinyint", "smallint", "int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
@@ -64,19 +64,22 @@ def _distinct_counts(tables: dict[str, DataFrame], sets: dict[str, list[tuple[st
 
 
 def _unique(tables: dict[str, DataFrame], candidates: list[tuple[str, tuple[str, ...]]]) -> set[tuple]:
-    """Those candidates that hold no combination of values twice, tested exactly."""
+    """Those candidates that hold no NULL and no combination of values twice, tested exactly."""
     if not candidates:
         return set()
-    parts = [tables[name].groupBy(*[_column(c) for c in columns]).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.lit(k).alias("k"), F.max("n").alias("most"))
-             for k, (name, columns) in enumerate(candidates)]
-    return {candidates[r.k] for r in _union(parts).where("most = 1").collect()}
+    parts = []
+    for k, (name, columns) in enumerate(candidates):
+        gap = reduce(lambda a, b: a | b, [_column(c).isNull() for c in columns])
+        parts.append(tables[name].groupBy(*[_column(c) for c in columns]).agg(F.count(F.lit(1)).alias("n"))
+                     .agg(F.lit(k).alias("k"), F.max("n").alias("most"), F.count_if(gap).alias("gaps")))
+    return {candidates[r.k] for r in _union(parts).where("most = 1 and gaps = 0").collect()}
 
 
 def find_keys(tables: dict[str, DataFrame], max_columns: int = MAX_KEY_COLUMNS) -> Keys:
     """The key of every table that has one of at most ``max_columns`` columns.
 
-    Levelwise search: level n tests sets of n columns, of the tables that have
+    Most tables' first column is their key, so it is tested first.  For the
+    others follows a levelwise search: level n tests sets of n columns, of the tables that have
     no smaller key.  Tables whose rows aren't even told apart by all their key
     columns together leave after level 1.  A set can only be unique if its
     columns' distinct counts multiply to the number of rows, and if its own
@@ -85,6 +88,8 @@ def find_keys(tables: dict[str, DataFrame], max_columns: int = MAX_KEY_COLUMNS)
     """
     usable = {name: [f.name for f in df.schema.fields if f.dataType.simpleString() in KEY_TYPES]
               for name, df in tables.items()}
+    found: Keys = dict(_unique(tables, [(name, (columns[0],)) for name, columns in usable.items() if columns]))
+    usable = {name: columns for name, columns in usable.items() if name not in found}
     singles = _distinct_counts(tables, {name: [(c,) for c in columns] for name, columns in usable.items()})
     rows = {name: n for (name, _), (n, _, _) in singles.items()}
     different = {(name, columns[0]): d for (name, columns), (n, filled, d) in singles.items() if filled == n > 0}
@@ -93,7 +98,6 @@ def find_keys(tables: dict[str, DataFrame], max_columns: int = MAX_KEY_COLUMNS)
     def near(name: str, count: float) -> bool:
         return count >= _UNIQUE_SHARE * rows[name]
 
-    found: Keys = {}
     open_tables = [name for name, columns in usable.items() if columns]
     for level in range(1, max_columns + 1):
         sets = {}
@@ -220,10 +224,51 @@ def fk_degree(relations: DataFrame, fks: DataFrame, k: int = 10) -> DataFrame:
                     (F.col("total_links") == 0).alias("unlinked")))
 
 
+def nested_sets(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
+    """Pairs of number columns that hold a tree as nested intervals: (table, left, right).
+
+    Names play no part.  A pair qualifies if left is below right in every row, no
+    end occurs twice, some interval lies within another and none overlap in
+    part.  The last two follow from the depth at each end, the number of
+    intervals open there: an interval is well nested when it closes at the depth
+    at which it opened.
+    """
+    parts, pairs = [], []
+    for name, df in tables.items():
+        numbers = [c for c, t in df.dtypes if t in ("int", "bigint")]
+        ordered = [(a, b) for a, b in product(numbers, numbers) if a != b]
+        if ordered:
+            parts.append(df.agg(F.count(F.lit(1)).alias("n"), F.array(
+                *[F.count_if(_column(a) < _column(b)) for a, b in ordered]).alias("below"))
+                .withColumn("first", F.lit(len(pairs))))
+            pairs += [(name, a, b) for a, b in ordered]
+    if not parts:
+        return []
+    likely = [pairs[r["first"] + k] for r in _union(parts).where("n > 1").collect()
+              for k, below in enumerate(r.below) if below == r.n]
+    columns = {name: sorted({(c,) for t, *pair in likely for c in pair if t == name}) for name in tables}
+    counts = _distinct_counts(tables, columns)  # most lookalikes hold a value many times
+    likely = [(name, *pair) for name, *pair in likely
+              if all(counts[name, (c,)][2] >= _UNIQUE_SHARE * counts[name, (c,)][0] for c in pair)]
+    ends = {pair: tables[pair[0]].select(_column(pair[1]).cast("long").alias("low"), F.inline(F.array(
+        F.struct(_column(pair[1]).cast("long").alias("at"), F.lit(1).alias("step")),
+        F.struct(_column(pair[2]).cast("long").alias("at"), F.lit(-1).alias("step"))))) for pair in likely}
+    numbered = {str(k): ends[pair] for k, pair in enumerate(likely)}
+    found = []
+    for pair in [likely[int(k)] for k, _ in _unique(numbered, [(k, ("at",)) for k in numbered])]:
+        level = running_sum(ends[pair], "at", "step", "depth").withColumn(
+            "depth", F.when(F.col("step") > 0, F.col("depth") - 1).otherwise(F.col("depth")))
+        nesting = level.groupBy("low").agg(F.min("depth").alias("a"), F.max("depth").alias("b")).agg(
+            F.bool_and(F.col("a") == F.col("b")).alias("whole"), F.max("b").alias("deepest")).first()
+        if nesting.whole and nesting.deepest > 0:
+            found.append(pair)
+    return sorted(found)
+
+
 def schema_patterns(spark: SparkSession, tables: dict[str, DataFrame], pks: DataFrame,
-                    fks: DataFrame, nested_set_columns=NESTED_SET_COLUMNS) -> DataFrame:
+                    fks: DataFrame) -> DataFrame:
     """Polymorphic object-kind tables and the tables each kind points to,
-    self-referencing tables, and nested-set tables.
+    self-referencing tables, and nested-set tables (:func:`nested_sets`).
 
     A ``<p>_object_kind`` column paired with ``<p>_object_id`` is polymorphic;
     for each kind value the target is the keyed table holding the most of
@@ -257,10 +302,8 @@ def schema_patterns(spark: SparkSession, tables: dict[str, DataFrame], pks: Data
                     F.concat(F.lit("polymorphic:"), F.lit(col), F.lit("="),
                              F.col("kind").cast("string")).alias("pattern"),
                     F.col("b.target").alias("target")))
-        for left, right in nested_set_columns:
-            if left in cols and right in cols:
-                parts.append(spark.createDataFrame(
-                    [(name.upper(), "nested_set", f"{cols[left]},{cols[right]}")], rows_schema))
+    trees = [(name.upper(), "nested_set", f"{left},{right}") for name, left, right in nested_sets(tables)]
+    parts.append(spark.createDataFrame(trees, rows_schema))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -302,7 +302,9 @@ def trace_receipts(trace: DataFrame, receipts: DataFrame, items: DataFrame) -> D
 
 
 def payment_audit(messages: DataFrame, kontract: DataFrame, operlist: DataFrame,
-                  postings: DataFrame, accounts: DataFrame, sys_accounts: DataFrame) -> DataFrame:
+                  postings: DataFrame, accounts: DataFrame, sys_accounts: DataFrame,
+                  receipts: DataFrame | None = None, items: DataFrame | None = None,
+                  received: DataFrame | None = None, second_chart: DataFrame | None = None) -> DataFrame:
     """One pass/fail row per 'pay' message and check.
 
     Parsing: the payload names a method, and a fee project's fee is a number.
@@ -311,6 +313,11 @@ def payment_audit(messages: DataFrame, kontract: DataFrame, operlist: DataFrame,
     undeleted operation, an active posting and a posting of its own amount;
     any other must have none of them.  No other copy of the transaction was
     also processed.
+
+    With fiscal ``receipts`` and their ``items``: a processed message has at most
+    one receipt, any other none, and a receipt's items add up to it.  With the
+    accounts that operations were ``received`` on and the ``second_chart`` they
+    belong to: each of these links to a known main account.
     """
     pays = messages.where(F.col("esm_action") == "pay")
     routed = payment_routing(pays, kontract).select("esm_id", "method_raw", "fee", "acc_kind", "skipped")
@@ -346,6 +353,20 @@ def payment_audit(messages: DataFrame, kontract: DataFrame, operlist: DataFrame,
         "amount_posted": as_processed(F.col("own_amount")),
         "single_processing": F.coalesce("processed_pays", F.lit(1)) <= 1,
     }
+    trace = trace_operations(operlist).select("esm_id", "head_ol_id", "ol_id")
+    if receipts is not None and items is not None:
+        each = trace_receipts(trace, receipts, items).groupBy("esm_id", "kkt_id").agg(
+            F.first("kkt_summa").alias("total"), F.sum("kkti_summa").alias("items"))
+        base = base.join(each.groupBy("esm_id").agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.bool_and(F.coalesce("items", "total") == F.col("total")).alias("add_up")), "esm_id", "left")
+        checks["single_receipt"] = F.coalesce("receipts", F.lit(0)) <= F.col("processed").cast("int")
+        checks["receipt_adds_up"] = F.coalesce("add_up", F.lit(True))
+    if received is not None and second_chart is not None:
+        linked = trace_receiving_account(trace, received, second_chart, accounts).groupBy("esm_id").agg(
+            F.bool_and(F.col("main_acc_code").isNotNull()).alias("linked"))
+        base = base.join(linked, "esm_id", "left")
+        checks["receiving_account_linked"] = F.coalesce("linked", F.lit(True))
     stack = ", ".join(f"'{name}', `{name}`" for name in checks)
     flagged = base.select("esm_id", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in checks.items()])
     return flagged.selectExpr("esm_id", f"stack({len(checks)}, {stack}) AS (`check`, passed)")

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendbook.functions.core import render_blob
 from lendbook.plans.catalog import lender_columns, lender_tables, table_columns
 from lendbook.session import work_dir
 from lendbook.sources.sinks import write_csv
@@ -41,6 +42,9 @@ SENSITIVE_PYTHON = (
     "name", "имя", "отчество", "patronymic", "birth", "рожден", "dob",
     "salary", "зарплат", "доход", "income", "balance", "баланс", "sum", "сумма", "amount")
 
+# Tables of the database itself and of its tools.
+SYSTEM_PREFIXES = ("RDB$", "MON$", "UX$")
+
 MASKED = "*** MASKED ***"
 TEXT_LIMIT = 300
 DUMP_ROWS = 100
@@ -260,28 +264,40 @@ def mask_typed(df: DataFrame, fragments=SENSITIVE_PYTHON, mask_dates: bool = Fal
     return df.select(*out)
 
 
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """Complex values as JSON text, binary as its size, so CSV can hold them."""
+def select_tables(sources: dict, prefix: str = "", names: Collection[str] | None = None,
+                  exclude_prefixes: Sequence[str] = SYSTEM_PREFIXES) -> dict:
+    """The tables to export: those that begin with ``prefix`` and, if ``names`` are
+    given, are among them, in any case; never those with an excluded prefix."""
+    wanted = None if names is None else {n.strip().upper() for n in names}
+    excluded = tuple(p.upper() for p in exclude_prefixes)
+    return {name: source for name, source in sources.items()
+            if name.upper().startswith(prefix.upper()) and not name.upper().startswith(excluded)
+            and (wanted is None or name.upper() in wanted)}
+
+
+def _csv_ready(df: DataFrame, text_blobs: Collection[str] = ()) -> DataFrame:
+    """Complex values as JSON text, binary as its size or, for ``text_blobs``, as
+    text, so CSV can hold them."""
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
             out.append(F.to_json(c).alias(f.name))
         elif isinstance(f.dataType, T.BinaryType):
-            out.append(F.when(c.isNull(), None).otherwise(
-                F.format_string("<BLOB BINARY, %d bytes>", F.octet_length(c))).alias(f.name))
+            out.append(render_blob(c, f.name in text_blobs).alias(f.name))
         else:
             out.append(c)
     return df.select(*out)
 
 
 def export_samples(spark: SparkSession, sources: dict, out: str, n: int = EXPORT_ROWS,
-                   mask: bool = True, workers: int = 8) -> DataFrame:
+                   mask: bool = True, workers: int = 8, text_blobs: Collection[str] = ()) -> DataFrame:
     """Write up to n rows of every table as ';'-separated CSV, one folder per
     table; returns the manifest (rows written and 'ok', or 0 and 'failed').
 
     ``sources`` maps a table name to a DataFrame or to a callable giving
-    one, so a table that cannot even be opened is recorded too.  Tables are
+    one, so a table that cannot even be opened is recorded too.  ``text_blobs``
+    names the binary columns that hold text.  Tables are
     written by concurrent jobs; the written row counts (at most n per table)
     come from one job over all tables.
     """
@@ -292,7 +308,7 @@ def export_samples(spark: SparkSession, sources: dict, out: str, n: int = EXPORT
             sample = opened[name].limit(n)
             if mask:
                 sample = mask_typed(sample)
-            write_csv(_csv_ready(sample), f"{out}/{name}")
+            write_csv(_csv_ready(sample, text_blobs), f"{out}/{name}")
             return name, True
         except Exception as error:
             log.warning("sample of table %s failed: %s", name, error)
@@ -423,7 +439,7 @@ def catalog_export(spark: SparkSession, sources: dict, routines, out_root: str,
 
 def _sources(spark: SparkSession, base_dir: str) -> dict:
     from lendbook.sources.tables import read_table
-    return {n: (lambda n=n: read_table(spark, base_dir, n, declared=False)) for n in TABLES}
+    return select_tables({n: (lambda n=n: read_table(spark, base_dir, n, declared=False)) for n in TABLES})
 
 
 def run_sensitive_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendbook.operators import text_index
 from lendbook.operators.graph import closure
 from lendbook.plans.catalog import lender_columns
+from lendbook.session import work_dir
 from lendbook.sources.tables import read_table
 
 IDENT = r"[\p{L}\p{Nd}_$]+"
@@ -138,6 +140,27 @@ def catalog_search(routines: DataFrame, columns: DataFrame, text: str,
     return objects.where(F.lower("name").contains(needle)).distinct()
 
 
+def source_search(routines: DataFrame, index: str, text: str) -> DataFrame:
+    """Routines whose name or source contains ``text``, case ignored, and how many
+    of their kind do.  ``index`` is where :func:`write_source_index` put the index."""
+    found = text_index.find(_searchable(routines), "id", index, text)
+    kinds = found.groupBy("routine_kind").agg(F.count(F.lit(1)).alias("of_kind"))
+    return found.join(kinds, "routine_kind").select(
+        "catalog_id", F.col("routine_kind").alias("object_kind"), "name",
+        F.array_contains("fields", "name").alias("in_name"), F.array_contains("fields", "routine_source").alias("in_source"),
+        "of_kind")
+
+
+def write_source_index(routines: DataFrame, path: str) -> None:
+    text_index.write_index(_searchable(routines), "id", ["name", "routine_source"], path)
+
+
+def _searchable(routines: DataFrame) -> DataFrame:
+    name = F.trim("routine_name")
+    return routines.select("catalog_id", "routine_kind", name.alias("name"), "routine_source",
+                           F.to_json(F.struct("catalog_id", "routine_kind", name.alias("name"))).alias("id")).distinct()
+
+
 # ------------------------------------------------------- jobs over a folder
 
 
@@ -171,6 +194,13 @@ def run_catalog_search(spark: SparkSession, base_dir: str) -> DataFrame:
                           lender_columns(spark, base_dir), "ka")
 
 
+def run_source_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index the sources of both catalogs and find those that deal with contract states."""
+    routines, index = read_table(spark, base_dir, "routine_sources"), work_dir(spark, "source-index")
+    write_source_index(routines, index)
+    return source_search(routines, index, "kontst")
+
+
 # ------------------------------------------------ documentation code blocks
 
 # Code blocks of exported documentation pages, in either nesting.

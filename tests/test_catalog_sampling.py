@@ -162,3 +162,24 @@ def test_source_listing_files_per_kind(spark, data_dir):
     text = "\n".join(r.value for r in back.where("kind = 'TRIGGER'").collect())
     for r in listing.where("kind = 'TRIGGER'").limit(5).collect():
         assert r.heading in text
+
+
+def test_tables_are_chosen_by_prefix_and_list():
+    tables = {name: name for name in ("KONTRACT", "kontstate", "RDB$ROLES", "ux$log", "operlist")}
+    chosen = lambda **options: sorted(smp.select_tables(tables, **options))
+    assert chosen() == ["KONTRACT", "kontstate", "operlist"]
+    assert chosen(prefix="Kon") == ["KONTRACT", "kontstate"]
+    assert chosen(names=["kontract ", "OPERLIST", "missing"]) == ["KONTRACT", "operlist"]
+    assert chosen(prefix="k", names=["operlist"]) == [] and chosen(names=[]) == []
+    assert chosen(exclude_prefixes=["kont"]) == ["RDB$ROLES", "operlist", "ux$log"]
+
+
+def test_text_blobs_are_exported_as_text(spark):
+    # Made-up values for the test, one with bytes that are no UTF-8.
+    rows = [(1, "Привет; мир".encode(), b"\x00\x01"), (2, b"ok \xff\xfe.", b""), (3, None, None)]
+    folder = work_dir(spark, "blobs")
+    smp.export_samples(spark, {"t": spark.createDataFrame(rows, "id int, note binary, scan binary")}, folder,
+                            mask=False, text_blobs=["note"])
+    found = spark.read.option("sep", ";").option("header", True).csv(f"{folder}/t").orderBy("id").collect()
+    assert [tuple(r) for r in found] == [("1", "Привет; мир", "<BLOB BINARY, 2 bytes>"),
+                                         ("2", "ok \ufffd\ufffd.", "<BLOB BINARY, 0 bytes>"), ("3", None, None)]

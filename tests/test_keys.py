@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lendbook.plans import keys
 
@@ -99,3 +100,15 @@ def test_keys_of_the_exported_tables(spark, folder, request):
     assert found["DEBT_LINES"] == ["k_id", "mode", "line_no"]
     assert found["ROUTINE_SOURCES"] == ["catalog_id", "routine_name"]
     assert found["KN_OPERBOOK"] == ["kob_id"] and "CONTDATA_LOG" not in found
+
+
+def test_nested_sets_are_told_by_their_values(spark):
+    # Made-up tables for the test: a tree with gaps in its numbers under any names, and lookalikes of it.
+    tree = [(1, 100), (2, 40), (3, 10), (12, 30), (50, 60), (70, 90), (75, 80)]
+    forms = {"tree": tree, "crossing": [*tree, (55, 72)], "apart": [(k, k + 5) for k in range(0, 60, 10)],
+             "shared_end": [*tree, (200, 210), (205, 210)], "turned": [*tree, (300, 250)], "single": [(1, 2)]}
+    tables = {name: spark.createDataFrame([(9999 - k * 7, a, b, "x") for k, (a, b) in enumerate(rows)],
+                                          "n int, von bigint, bis int, note string").drop("n") for name, rows in forms.items()}
+    assert keys.nested_sets(tables) == [("tree", "von", "bis")]
+    deep = spark.range(1, 3001).select(F.col("id").alias("x"), (10_000 - F.col("id")).alias("y"))
+    assert keys.nested_sets({"deep": deep, "text": tables["tree"].select("note")}) == [("deep", "x", "y")]

@@ -116,6 +116,30 @@ def test_each_audit_check_passes_and_fails(spark):
         5: {"single_processing", "operation_created", *unposted}, 6: set(), 7: {"operation_created", *unposted}}
 
 
+def test_audit_of_receipts_and_receiving_accounts(spark):
+    # Made-up payments for the test: 1 is in order, 2 has two receipts and a lost link, 3 was not processed but
+    # has a receipt whose items don't add up, 4 has neither receipt nor receiving account.
+    at, day = dt.datetime(2026, 1, 1), dt.date(2026, 1, 1)
+    empty = {t: spark.createDataFrame([], schema_of(t)) for t in ("kontract", "kn_operbook", "sys_accbalance")}
+    msgs = spark.createDataFrame([(m, f"T{m}", "pay", int(m != 3), "wirepay", 1, Decimal("5"), at, "") for m in range(1, 5)],
+                                 schema_of("extsysmain"))
+    ops = spark.createDataFrame([(10 * m, None, m, 1, day, 1, 0, 0, None) for m in range(1, 5)], schema_of("operlist"))
+    accounts = spark.createDataFrame([(101, "20202", "", 1, 1, 0, None)], schema_of("ref_account"))
+    receipts = spark.createDataFrame([(1, 10, 1, 8), (2, 20, 1, 5), (3, 20, 1, 5), (4, 30, 1, 9)],
+                                     "kkt_id int, kkt_from_ol_id long, kkt_type int, kkt_summa int")
+    items = spark.createDataFrame([(1, "interest", 3), (1, "fee", 5), (4, "interest", 1)],
+                                  "kkti_from_kkt_id int, kkti_name string, kkti_summa int")
+    received = spark.createDataFrame([(10, 2, 1), (20, 2, 1), (20, 2, 2)],
+                                     "oln_from_ol_id long, oln_acc_kind int, oln_from_al_id int")
+    chart = spark.createDataFrame([(1, "L1", 101), (2, "L2", None)], "al_id int, al_code string, al_from_acc_id long")
+    rows = pm.payment_audit(msgs, empty["kontract"], ops, empty["kn_operbook"], accounts, empty["sys_accbalance"],
+                            receipts, items, received, chart).collect()
+    added = ("single_receipt", "receipt_adds_up", "receiving_account_linked")
+    assert len(rows) == 4 * 11
+    assert {m: [c for c in added for r in rows if (r.esm_id, r.check, r.passed) == (m, c, False)] for m in range(1, 5)} == {
+        1: [], 2: ["single_receipt", "receiving_account_linked"], 3: ["single_receipt", "receipt_adds_up"], 4: []}
+
+
 def test_routing_rerun_writes_the_same_table(spark, data_dir):
     import tempfile
     from lendbook.sources.tables import read_table

@@ -1,7 +1,9 @@
 import pytest
 
+from lendbook.operators import text_index
 from lendbook.plans import reference_sql
 from lendbook.plans import schema_analytics as sa
+from lendbook.session import work_dir
 from lendbook.sources.tables import schema_of
 from tests.oracle import assert_same_rows
 
@@ -12,6 +14,7 @@ JOBS = {
     "routines_near_hubs": sa.run_routines_near_hubs,
     "routine_categories": sa.run_routine_categories,
     "catalog_diff": sa.run_catalog_diff,
+    "source_search": sa.run_source_search,
     "catalog_search": sa.run_catalog_search,
 }
 
@@ -52,3 +55,17 @@ def test_code_blocks_of_both_nestings(spark):
     ], "page_id int, html string")
     got = sorted(tuple(r) for r in sa.extract_ddl_text(pages).collect())
     assert got == [(1, 1, "SELECT a < b && c\nFROM t;"), (1, 2, "EXECUTE PROCEDURE p;")]
+
+
+@pytest.mark.parametrize("text", ["k", "KO", "kon", "kontr", "ontstateх", "aaaa", "Ёж", "_", "", "abab", "missing"])
+def test_index_finds_what_a_scan_finds(spark, text):
+    # Made-up names and texts for the test, with look-alike letters, repeats, an empty and a missing text.
+    rows = [(1, "KONTRACT", "select 1"), (2, "kont", "kontraсt"), (3, "x_ontstateх", None), (4, "aaa", ""), (5, "ёж", "aaaaaa"),
+            (6, "ababab", "ab ab"), (7, None, "KO"), (8, "abacab", "bab")]
+    objects = spark.createDataFrame(rows, "id int, name string, source string")
+    path = work_dir(spark, "index")
+    text_index.write_index(objects, "id", ["name", "source"], path)
+    found = {r.id: r.fields for r in text_index.find(objects, "id", path, text).collect()}
+    low = text.lower()
+    expected = {i: [f for f, t in (("name", n), ("source", s)) if t is not None and low in t.lower()] for i, n, s in rows}
+    assert found == {i: fields for i, fields in expected.items() if fields}
