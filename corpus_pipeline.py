@@ -22,10 +22,17 @@ from lendbook.llm.stored import stored
 MIN_SHARE = 0.5  # of a document's words in its main language
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text, and the whole row besides its text as ``document``, whose columns then can't clash with others."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", row.alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, and those where no language has half of the words."""
-    found = identify_languages(docs, learn_languages(docs), keep_text=True)
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SHARE)).select(docs.columns)
+    found = identify_languages(_packed(docs), learn_languages(docs), keep_text=True)
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SHARE)).select(
+        "document.*", "text").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +49,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Cut out passages that occur again; a document of which nothing is left goes.
     Parts of a character that a cut leaves behind go too, and with them any
     replacement characters of that document."""
-    left = remove_repeated_text(docs)
+    left = remove_repeated_text(_packed(docs))
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("n_removed") == 0, text).otherwise(F.replace(text, F.lit("�"), F.lit("")))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") == 0, F.col("document.n_chars"))
+               .otherwise(F.char_length("text").cast("long"))}
     return (left.withColumn("text", text).where("n_removed = 0 or trim(text) != ''")
-            .withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
-                        .otherwise(F.char_length("text").cast("long")))
-            .select(docs.columns))
+            .select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
