@@ -6,8 +6,8 @@ from lendbook.operators.asof import valid_asof
 from lendbook.operators.relational import (anti, first_label, flag_exists, row_counter, running_sum,
                                            self_or_children, semi, top1_per_key,
                                            valid_on)
-from lendbook.operators.graph import reachable
+from lendbook.operators.graph import linked_groups, reachable
 from lendbook.operators.skew import hot_keys, salted_join
 
-__all__ = ["anti", "first_label", "flag_exists", "hot_keys", "reachable", "row_counter", "running_sum",
-           "salted_join", "self_or_children", "semi", "top1_per_key", "valid_asof", "valid_on"]
+__all__ = ["anti", "first_label", "flag_exists", "hot_keys", "linked_groups", "reachable", "row_counter",
+           "running_sum", "salted_join", "self_or_children", "semi", "top1_per_key", "valid_asof", "valid_on"]

@@ -1,9 +1,11 @@
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from lendbook.functions.core import date_spine
-from lendbook.operators import row_counter, self_or_children, top1_per_key
+from lendbook.operators import linked_groups, row_counter, self_or_children, top1_per_key
 
 
 def test_row_counter_across_partitions(spark):
@@ -75,3 +77,29 @@ def test_closure_takes_few_rounds(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted((a, b, n) for (a, b), n in steps.items())
     assert len(rounds) <= 10  # nodes, edges and one for each doubling of the length
     assert closure(spark.createDataFrame([], "src int, dst int")).count() == 0
+
+
+def test_linked_groups_brute_force(spark):
+    rnd = random.Random(5)
+    rows = [(k, n) for k in range(60) for n in (k + 1000, k + 1001)]  # a chain
+    rows += [(100, n) for n in range(2000, 2300)]  # one crowded key
+    rows += [(200 + rnd.randrange(80), 3000 + rnd.randrange(120)) for _ in range(110)]
+    rows += [(None, 1000), (7, None), (900, 5000), (900, 5000)]
+    group = {}
+    for key, node in rows:
+        if key is not None and node is not None:
+            group.setdefault(node, node)
+    changed = True
+    while changed:
+        changed = False
+        for key in {k for k, _ in rows if k is not None}:
+            nodes = [n for k, n in rows if k == key and n is not None]
+            low = min(group[n] for n in nodes)
+            for n in nodes:
+                changed |= group[n] != low
+                group[n] = low
+    sizes = Counter(group.values())
+    found = linked_groups(spark.createDataFrame(rows, "key long, node long")).collect()
+    assert len(found) == len({r.node for r in found})
+    assert {r.node: r.group_id for r in found} == {n: g for n, g in group.items() if sizes[g] > 1}
+    assert linked_groups(spark.createDataFrame([(1, 2)], "key long, node long")).count() == 0
