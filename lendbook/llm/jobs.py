@@ -75,8 +75,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, out of all."""
-    index, centre = build_index(read(spark, folder, "embeddings"))
-    return nearest(index, centre, index.where("id % 100 = 0"))
+    index, centres = build_index(read(spark, folder, "embeddings"))
+    return nearest(index, centres, index.where("id % 100 = 0"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,9 +41,13 @@ def test_nearest_vectors(spark, data_dir):
     vectors = rng.standard_normal((3000, 32)).astype(np.float32)
     vectors[50] = vectors[51] = vectors[100]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
-    odd = [(9000, None), (9001, [0.0] * 32), (9002, [float("nan")] * 32), (9003, [1.0, None] * 16), (9004, [1.0])]
-    index, centre = build_index(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
-    found = nearest(index, centre, index.where("id % 100 = 0"), per_pass=10).collect()
+    odd = [(9000, None), (9001, [0.0] * 32), (9002, [float("nan")] * 32), (9003, [1.0, None] * 16)]
+    odd += [(9100, [1.0, 2.0]), (9101, [4.0, 6.0]), (9102, [1.0, 2.5]), (9200, [5.0] * 3)]  # other lengths
+    index, centres = build_index(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
+    found = nearest(index, centres, index.where("id % 100 = 0"), per_pass=10).collect()
+    assert [tuple(r)[1:] for r in sorted(found, key=lambda r: r.rank) if r.query_id == 9100] == [(1, 9102, 0.5), (2, 9101, 5.0)]
+    assert 9200 not in {r.query_id for r in found} | {r.vec_id for r in found}
+    found = [r for r in found if r.query_id < 9000]
     right = 0
     for query in range(0, 3000, 100):
         distance = np.sqrt(((vectors.astype(float) - vectors[query].astype(float))**2).sum(axis=1))
@@ -57,6 +61,11 @@ def test_nearest_vectors(spark, data_dir):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 100][:2] == [50, 51]
 
 
+def test_no_vectors(spark):
+    index, centres = build_index(spark.createDataFrame([], "vec_id long, embedding array<float>"))
+    assert nearest(index, centres, index).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["HTTP://A.Example.ORG/es/1?q", "http://example.org/en/12", "x.org/a", None, "http://b.org", "http://b.org/#/",
             "http://ex.com/de/#f", "http://excom/de/", "http://ex.com/deu/", "http://bad-bets.net/"]
