@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendbook.llm.shared_files import commit, open_folder
+from lendbook.llm.shared_files import commit, open_folder, spread_files
 from lendbook.llm.stored import stored
 from lendbook.llm.word_cache import WordCache
 
@@ -161,5 +161,5 @@ def read_documents(folder: str, manifest: DataFrame) -> DataFrame:
                     [pa.array(index[:, 0]), pa.array(index[:, 1] + row["start"]), pa.array(np.diff(cuts)),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return manifest.repartition("name").mapInArrow(
+    return spread_files(manifest).mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")

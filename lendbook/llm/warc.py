@@ -1,8 +1,9 @@
 """WARC archives of web pages: a sharded writer and a reader.
 
-Records are sorted by page id over all files.  Each task writes gzip members,
-one per record, to files of about ``file_bytes`` compressed bytes, so a reader
-can start at any record.  A page whose content another page already has
+Records are sorted by page id over all files.  The ids are cut into ranges that
+depend on the pages alone, and each range is written as gzip members, one per
+record, to files of about ``file_bytes`` compressed bytes, so a reader can start
+at any record and the same pages always give the same files.  A page whose content another page already has
 becomes a ``revisit`` record that refers to it.
 """
 
@@ -10,18 +11,23 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendbook.llm.shared_files import commit, open_folder
+from lendbook.llm.shared_files import commit, open_folder, spread_files
 from lendbook.llm.stored import stored
 
+_RANGES, _RANGE_PAGES = 32, 20_000  # fewest ranges of ids, and pages in one of a large archive
+_CHOSEN = 20  # ids per range that the driver sees to cut them
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "part int, number int, temporary string, name string, records long, bytes long, sha256 string"
 
@@ -65,8 +71,8 @@ def _writer(folder: str, file_bytes: int, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = open_folder(folder)
         task = TaskContext.get()
-        part, attempt = task.partitionId(), task.taskAttemptId()
-        out, number, done = None, 0, []
+        attempt = task.taskAttemptId()
+        part, out, number, done = None, None, 0, []
         original, before = {}, None
 
         def close():
@@ -77,6 +83,10 @@ def _writer(folder: str, file_bytes: int, date: str):
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["part"] != part:
+                    if out is not None:
+                        close()
+                    part, out, number = row["part"], None, 0
                 if row["first"] is not None:  # sorted before the page it speaks of
                     if (row["page_id"],) != before:
                         original, before = {}, (row["page_id"],)
@@ -110,6 +120,18 @@ def _writer(folder: str, file_bytes: int, date: str):
     return run
 
 
+def _ranges(pages: DataFrame) -> Bucketizer | None:
+    """Ranges of page ids with about equally many pages, by the ids that a hash
+    chooses: the same for the same pages, whatever tasks read them."""
+    total = pages.count()
+    ranges = max(_RANGES, total // _RANGE_PAGES)
+    every = max(1, total // (ranges * _CHOSEN))
+    chosen = pages.select("page_id").where(F.col("page_id").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)) \
+        .distinct().toArrow().column(0).to_numpy()
+    cuts = np.unique(np.sort(chosen)[np.arange(1, ranges) * len(chosen) // ranges].astype(float)) if len(chosen) else []
+    return Bucketizer(splits=[-math.inf, *map(float, cuts), math.inf], inputCol="place", outputCol="range") if len(cuts) else None
+
+
 def write_warc(pages: DataFrame, folder: str, file_bytes: int = 256 << 20,
                date: str = "2026-01-01T00:00:00Z", min_revisit_bytes: int = 100) -> DataFrame:
     """Write one record per row of ``pages`` (``page_id, url, html``) to ``folder``.
@@ -136,8 +158,12 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = 256 << 20,
         "digest", "first").distinct()
     rows = pages.select("page_id", "url", "html", F.lit(None).cast("string").alias("digest"),
                         F.lit(None).cast("long").alias("first")).unionByName(notes)
-    ranged = rows.repartitionByRange("page_id").sortWithinPartitions(
-        "page_id", F.col("first").isNull(), "url", "html")
+    ranges = _ranges(pages)
+    rows = rows.withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(-math.inf)))
+    rows = (ranges.transform(rows) if ranges else rows.withColumn("range", F.lit(0))).withColumn(
+        "part", F.col("range").cast("int")).drop("place", "range")
+    ranged = rows.repartitionByRange("part").sortWithinPartitions(
+        "part", "page_id", F.col("first").isNull(), "url", "html")
     manifest = stored(ranged.mapInArrow(_writer(folder, file_bytes, date), _MANIFEST), "warc-manifest")
     commit(folder, manifest)
     manifest.drop("temporary").orderBy("part", "number").coalesce(1).write.json(f"{folder}/manifest")
@@ -195,6 +221,6 @@ def read_warc(folder: str, manifest: DataFrame, payload: bool = True) -> DataFra
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("name").repartition("name").mapInArrow(
+    return spread_files(manifest.select("name")).mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
              "url string, payload binary")

@@ -35,6 +35,22 @@ def test_warc_round_trip(spark, data_dir):
     assert [f[3:] for f in found] == [code(t) for t in ("x", long, long, "short", long, "short", "", long, long)]
 
 
+def test_equal_pages_give_equal_files(spark, data_dir):
+    pages = jobs.read(spark, data_dir, "pages")
+    files = []
+    for some in (pages, pages.repartition(7), pages.orderBy("url")):
+        manifest = write_warc(some, work_dir(spark, "test-warc"), file_bytes=2_000)
+        files.append(sorted(tuple(r) for r in manifest.select("name", "records", "sha256").collect()))
+    assert files[0] == files[1] == files[2]
+    assert len(files[0]) > 32 and sum(r[1] for r in files[0]) == pages.count()
+
+
+def test_no_pages(spark):
+    folder = work_dir(spark, "test-warc")
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert read_warc(folder, write_warc(none, folder)).count() == 0
+
+
 def test_nearest_vectors(spark, data_dir):
     jobs.read(spark, data_dir, "embeddings")
     rng = np.random.default_rng(2)
