@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from lendbook.llm.text_arrays import pieces, run_hashes, slices, text_buffers, word_hashes
 
 ITEMS = 20_000  # looked for in one pass over the documents
-MIN_WORDS = 5
 WALKS, SAMPLES, PLACES = 8, 8, 2  # a window is compared if PLACES places agree in one of WALKS * SAMPLES draws
 _FILTER_BITS = 22
 
@@ -30,11 +29,11 @@ _FILTER_BITS = 22
 class ItemIndex:
     """Words of the items, and the runs of words by which they are found."""
 
-    def __init__(self, ids: list[int], texts: list[str], percent: int):
+    def __init__(self, ids: list[int], texts: list[str], percent: int, min_words: int = 1):
         data, offsets = text_buffers(pa.array(texts, pa.large_string()))
         hashes, first = word_hashes(data, offsets)
         size = np.diff(first)
-        usable = np.flatnonzero(size >= MIN_WORDS)
+        usable = np.flatnonzero(size >= max(min_words, 1))
         self.ids = np.array(ids, np.int64)[usable]
         self.size = size[usable]
         self.edits = self.size * (100 - percent) // 100
@@ -73,7 +72,13 @@ def _windows(index: ItemIndex, hashes: np.ndarray, first: np.ndarray) -> tuple[n
         at, low, count, doc = at[inside], low[inside], count[inside], doc[inside]
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         start = np.maximum(np.repeat(at, count) - places[entry], first[np.repeat(doc, count)])
-        found.append(np.stack([np.repeat(doc, count), items[entry], start]))
+        windows = np.stack([np.repeat(doc, count), items[entry], start])
+        exact = index.edits[items[entry]] == 0
+        if exact.any():  # the run is the whole item, so its first place in a document says all
+            once = windows[:, exact]
+            kept = np.unique(once[0] * len(index.ids) + once[1], return_index=True)[1]
+            windows = np.concatenate([windows[:, ~exact], once[:, kept]], axis=1)
+        found.append(windows)
     if not found:
         return (np.zeros(0, np.int64),) * 3
     doc, item, start = np.unique(np.concatenate(found, axis=1), axis=1)
@@ -171,13 +176,15 @@ def _find(index: ItemIndex):
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id: str = "item_id", item_text: str = "text", percent: int = 80,
-               per_pass: int = ITEMS) -> DataFrame:
+               per_pass: int = ITEMS, min_words: int = 1) -> DataFrame:
     """Benchmark items that documents contain, as ``id_col, item_id, n_edits, word``.
 
     ``n_edits`` is the word edit distance of the closest passage, at most
     ``100 - percent`` per cent of the item's words, and ``word`` about where it
     begins.  Words are what lies between white space, with A-Z lower-cased.
-    Items of fewer than five words, or null, are not looked for.  Repeated rows
+    Items of up to four words must stand there unchanged; as such phrases also
+    occur by chance, ``min_words`` can leave short items out.  Items without
+    words, or null, are not looked for.  Repeated rows
     are reported each.  Items are dealt into blocks of about ``per_pass``, and
     each block passes over all documents.
     """
@@ -187,7 +194,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     found = docs.sparkSession.createDataFrame([], f"id {kind}, item_id long, n_edits long, word long")
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64(item_id), F.lit(blocks)) == block).select(item_id, item_text).collect()
-        index = ItemIndex([r[0] for r in rows], [r[1] for r in rows], percent)
+        index = ItemIndex([r[0] for r in rows], [r[1] for r in rows], percent, min_words)
         if len(index.ids):
             found = found.unionByName(docs.select(id_col, text_col).mapInArrow(
                 _find(index), f"id {kind}, item_id long, n_edits long, word long"))

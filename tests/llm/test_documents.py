@@ -145,6 +145,42 @@ def test_leaks(spark, rows):
     assert find_leaks(spark.createDataFrame(rows, SCHEMA), bench.limit(0)).count() == 0
 
 
+def test_leaks_equal_brute_force(spark):
+    def distance(item, text):
+        row = [0] * (len(text) + 1)
+        for k, word in enumerate(item):
+            new = [k + 1]
+            for j, other in enumerate(text):
+                new.append(min(row[j] + (word != other), row[j + 1] + 1, new[j] + 1))
+            row = new
+        return min(row)
+
+    rng = np.random.default_rng(11)
+    words = [f"v{k}" for k in range(300)]
+    phrase = ["which", "of", "these", "is", "true"]
+    items = [[*(phrase if n > 8 else []), *rng.choice(words, n)] for n in (1, 2, 3, 4, 5, 9, 12, 15, 20, 26, 33, 41)]
+    docs = []
+    for k in range(150):
+        text = list(items[k % len(items)])
+        for _ in range(rng.integers(0, len(text) // 5 + 2)):  # one more than allowed at times
+            at, change = rng.integers(len(text)), rng.integers(3)
+            text[at:at + (change != 0)] = [] if change == 1 and len(text) > 1 else [str(rng.choice(words))]
+        docs.append([*rng.choice(words, rng.integers(0, 25)), *phrase, *text, *rng.choice(words, rng.integers(0, 25))])
+    right = {}
+    for d, text in enumerate(docs):
+        for i, item in enumerate(items):
+            if (edits := distance(item, text)) <= len(item) // 5:
+                right[d, i] = edits
+    frames = [spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(rows)], f"{name} long, text string")
+              for name, rows in (("doc_id", docs), ("item_id", items))]
+    found = {(r.doc_id, r.item_id): r.n_edits for r in find_leaks(*frames).collect()}
+    assert all(right.get(pair) == edits for pair, edits in found.items())
+    assert all(pair in found for pair in right if len(items[pair[1]]) < 5)
+    assert len(found) >= 0.9 * len(right) > 100
+    assert {i for _, i in right} == set(range(len(items)))
+    assert {r.item_id for r in find_leaks(*frames, min_words=5).collect()} == set(range(4, len(items)))
+
+
 def test_pieces_equal_the_library_and_come_back(spark, rows):
     model = jobs.tokenizer_file("piece_bpe_32k.model")
     library = PieceModel(model).library
