@@ -59,8 +59,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Drop documents that contain a benchmark item of at least five words; shorter ones also occur by chance."""
+    leaks = find_leaks(docs, read(spark, folder, "benchmark"), min_words=5).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
