@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lendbook.llm.packed import block_bits, grouped, pack, unpack
 from lendbook.llm.run_index import occurs_again
 from lendbook.llm.stored import stored
-from lendbook.llm.text_arrays import SpanHash, mix, pieces, slices, text_buffers
+from lendbook.llm.text_arrays import PIECE_BYTES, SpanHash, mix, pieces, slices, text_buffers
 
 ANCHOR_BYTES = 64
 INDEX_BYTES = 256 << 10  # text of one index, unless a single anchor has more
@@ -39,6 +39,7 @@ ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
 _FREQUENT = 10_000  # a string with this part of all counted places is known to every task
 BLOCK_BYTES = 64 << 20  # text whose hashes are judged together
 BATCH_BYTES = 16 << 20  # text that reports its hashes together
+_ROWS = 1 << 12  # stretches whose text is copied out at a time
 _REPEATED, _SOURCE, _OPEN, _CROWDED = 1, 2, 4, 8
 
 _STRETCH = np.dtype([("doc", "<u2"), ("first", "<i4"), ("starts", "<i2"), ("anchor", "<i2"),
@@ -75,7 +76,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int):
     first, last, anchor = at[low], at[high], anchor[low]
     text = hashes.spans(first, last + length) ^ mix((anchor - first).astype(np.uint64))
     doc = np.searchsorted(offsets, first, side="right") - 1
-    return doc, first - offsets[doc], last - first + 1, anchor - first, window[anchor], text
+    # The smallest hashes all begin alike; mixed once more, they fall into all blocks evenly.
+    return doc, first - offsets[doc], last - first + 1, anchor - first, mix(window[anchor]), text
 
 
 def _report(length: int, bits: int):
@@ -217,14 +219,14 @@ def _texts(length: int):
                 here = np.flatnonzero((doc >= low) & (doc < high))
                 centre = offsets[doc[here]] - offsets[low] + first[here] + anchor[here]
                 meet[here] = SpanHash(data[offsets[low]:offsets[high]]).spans(centre, centre + ANCHOR_BYTES)
-            for k in range(0, len(doc), 1 << 14):
-                d, b = doc[k:k + (1 << 14)], first[k:k + (1 << 14)]
-                sizes = starts[k:k + (1 << 14)] + length - 1
+            for k in range(0, len(doc), _ROWS):
+                d, b = doc[k:k + _ROWS], first[k:k + _ROWS]
+                sizes = starts[k:k + _ROWS] + length - 1
                 cuts = np.concatenate([[0], np.cumsum(sizes)])
                 take = np.repeat(offsets[d] + b - cuts[:-1], sizes) + np.arange(cuts[-1])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(meet[k:k + (1 << 14)].view(np.int64)), pa.array(keys[d]),
-                    pa.array(b.astype(np.int32)), pa.array(is_open[k:k + (1 << 14)]), pack(data[take], cuts)],
+                    pa.array(meet[k:k + _ROWS].view(np.int64)), pa.array(keys[d]),
+                    pa.array(b.astype(np.int32)), pa.array(is_open[k:k + _ROWS]), pack(data[take], cuts)],
                     ["meet", "key", "first", "open", "text"])
 
     return run
@@ -320,11 +322,18 @@ def _matches(length: int):
     return run
 
 
+def _count_before(marked: np.ndarray) -> np.ndarray:
+    """Number of marked bytes before each byte, and of all."""
+    count = np.zeros(len(marked) + 1, np.int32)
+    np.cumsum(marked, out=count[1:])
+    return count
+
+
 def _cut(length: int):
     """Take the marked strings out of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, PIECE_BYTES):
             data, offsets = text_buffers(batch.column(1))
             change = np.zeros(len(data) + 1, np.int32)
             spans, bounds = unpack(batch.column(2), "<i4")
@@ -336,16 +345,17 @@ def _cut(length: int):
             flat = more.flatten()
             np.add.at(change, offsets[rows] + flat.field(0).to_numpy(), 1)
             np.add.at(change, offsets[rows] + flat.field(1).to_numpy() + length - 1, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            removed = np.concatenate([[0], np.cumsum(gone)])
+            np.cumsum(change, out=change)
+            gone = change[:-1] > 0
+            removed = _count_before(gone)[offsets]
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             edge = offsets[:-1][offsets[:-1] < offsets[1:]]
             begins[edge] = gone[edge]
-            runs = np.concatenate([[0], np.cumsum(begins)])
+            runs = _count_before(begins)[offsets]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(np.diff(offsets)), pa.array(np.diff(removed[offsets])),
-                pa.array(np.diff(runs[offsets])), pack(data[~gone], offsets - removed[offsets])],
+                batch.column(0), pa.array(np.diff(offsets)), pa.array(np.diff(removed), pa.int64()),
+                pa.array(np.diff(runs), pa.int64()), pack(data[~gone], offsets - removed)],
                 ["rest", *ADDED])
 
     return run

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -112,6 +113,27 @@ def test_no_task_gathers_a_passage_that_many_quote(spark, rows, monkeypatch):
         assert row.n_spans == 1 and 500 <= row.n_removed < 510
 
 
+def test_hashes_of_repeats_fall_into_all_blocks_evenly():
+    data = np.random.default_rng(3).integers(97, 123, 500_000).astype(np.uint8)
+    anchors = repeated_text._stretches(data, np.array([0, len(data)]), 200)[4]
+    blocks = np.bincount((anchors >> np.uint64(58)).astype(np.int64), minlength=64)
+    assert blocks.max() < 2 * blocks.mean()
+
+
+def test_cutting_takes_little_memory_beside_the_text():
+    text = "ab" * 2_000
+    spans = np.array([100, 900], "<i4").tobytes()
+    batch = pa.RecordBatch.from_arrays([
+        pa.array(range(4_000)), pa.array([text] * 4_000), pa.array([spans] * 4_000),
+        pa.array([None] * 4_000, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))],
+        ["rest", "text", "whole", "more"])
+    tracemalloc.start()
+    removed = sum(sum(b.column(2).to_pylist()) for b in repeated_text._cut(200)(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert removed == 4_000 * 999 and most < 2 * batch.nbytes
+
+
 def test_run_index_finds_every_repeat():
     rng = np.random.default_rng(1)
     for _ in range(100):
