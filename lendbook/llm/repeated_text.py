@@ -34,7 +34,7 @@ from lendbook.llm.text_arrays import PIECE_BYTES, SpanHash, mix, pieces, slices,
 
 ANCHOR_BYTES = 64
 INDEX_BYTES = 256 << 10  # text of one index, unless a single anchor has more
-CROWD = 20_000  # different stretches around one anchor; of more, the strings are counted
+CROWD = 4_000  # different stretches around one anchor, 150 MB in an index; of more, the strings are counted
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
 _FREQUENT = 10_000  # a string with this part of all counted places is known to every task
 BLOCK_BYTES = 64 << 20  # text whose hashes are judged together

@@ -134,6 +134,18 @@ def test_cutting_takes_little_memory_beside_the_text():
     assert removed == 4_000 * 999 and most < 2 * batch.nbytes
 
 
+def test_an_index_of_the_largest_crowd_takes_little_memory():
+    rng = np.random.default_rng(6)
+    texts = rng.integers(98, 124, (repeated_text.CROWD, 337)).astype(np.uint64)
+    texts[:, 70:270] = texts[0, 70:270]
+    texts[:, -1] = 0
+    tracemalloc.start()
+    again = occurs_again(texts.ravel(), 336, 200).reshape(texts.shape)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert again[:, 70].all() and most < 200 << 20
+
+
 def test_run_index_finds_every_repeat():
     rng = np.random.default_rng(1)
     for _ in range(100):
