@@ -103,3 +103,18 @@ def test_linked_groups_brute_force(spark):
     assert len(found) == len({r.node for r in found})
     assert {r.node: r.group_id for r in found} == {n: g for n, g in group.items() if sizes[g] > 1}
     assert linked_groups(spark.createDataFrame([(1, 2)], "key long, node long")).count() == 0
+
+
+def test_linked_groups_never_joins_all_rounds_at_once(spark, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def counted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    chain = [(k, k + n) for k in range(60) for n in (0, 1)]
+    found = linked_groups(spark.createDataFrame(chain, "key long, node long"))
+    assert {(r.node, r.group_id) for r in found.collect()} == {(k, 0) for k in range(61)}
+    assert len(plans) > 10 and max(plans) <= 2
