@@ -2,9 +2,8 @@
 
 A document is cut at two line ends into prefix, middle and suffix, each part
 gets its mark, and the middle comes last, so that a model learns to write text
-that fits between two others.  Whole batches are rearranged at once: within a
-part all bytes move equally far, so the differences between neighbouring parts,
-written at the cuts and summed up, tell every byte its new place.
+that fits between two others.  Cuts are found for whole batches at once, and each
+part is copied as a whole.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from lendbook.llm.text_arrays import slices, text_buffers
 MARKS = ("<P>", "<S>", "<M>")  # before the prefix, the suffix and the middle
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 ADDED = "n_units long, form string, prefix_chars long, middle_chars long, output string"
-_WINDOW = 1 << 20  # bytes whose places are held at a time
 
 
 def _check_marks(marks: Sequence[str]) -> None:
@@ -34,22 +32,13 @@ def _check_marks(marks: Sequence[str]) -> None:
             raise ValueError(f"marks {a!r} and {b!r} could be mistaken for each other")
 
 
-def _places(starts: np.ndarray, shifts: np.ndarray, length: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """New place of every byte, when those from ``starts[k]`` on move by ``shifts[k]``."""
-    steps = np.diff(shifts, prepend=0)
-    shift = 0
-    for low in range(0, length, _WINDOW):
-        high = min(low + _WINDOW, length)
-        first, last = np.searchsorted(starts, [low, high])
-        moves = np.zeros(high - low, np.int64)
-        np.add.at(moves, starts[first:last] - low, steps[first:last])
-        moves[0] += shift
-        np.cumsum(moves, out=moves)
-        shift = moves[-1]
-        yield slice(low, high), moves + np.arange(low, high)
+def _joined(data: bytes | np.ndarray, begins: np.ndarray, ends: np.ndarray) -> bytes:
+    """The stretches ``begins[k]:ends[k]`` of ``data``, one after another."""
+    view = memoryview(data)
+    return b"".join([view[a:b] for a, b in zip(begins.ravel().tolist(), ends.ravel().tolist())])
 
 
-def _strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def _strings(data: bytes, lengths: np.ndarray) -> pa.Array:
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.Array.from_buffers(pa.string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
@@ -93,20 +82,14 @@ def _rearrange(marks: list[bytes], percent: int, spm_percent: int):
                 plain[_find(raw, offsets, mark)[1]] = True
             spm = ~plain & (draws[:, 3] % 100 < spm_percent)
             left, right = np.where(plain, high, left), np.where(plain, high, right)
-            prefix, middle, suffix = left - low, right - left, high - right
+            # Each part behind its mark, in the order of psm; the marks follow the texts in the data.
+            mark_at = np.broadcast_to(len(raw) + np.cumsum(width) - width, (len(low), 3))
+            mark_end = np.where(plain[:, None], mark_at, mark_at + width)
+            begin = np.stack([mark_at, np.stack([low, right, left], axis=1)], axis=2)
+            end = np.stack([mark_end, np.stack([left, high, right], axis=1)], axis=2)
+            begin[spm], end[spm] = begin[spm][:, [1, 0, 2]], end[spm][:, [1, 0, 2]]
+            output = _joined(b"".join([raw, *marks]), begin, end)
             sizes = high - low + np.where(plain, 0, width.sum())
-            start = np.cumsum(sizes) - sizes
-            # Places of the three parts in the output, each right behind its mark.
-            to_prefix = start + np.where(plain, 0, width[0]) + np.where(spm, width[1] + suffix, 0)
-            to_suffix = start + np.where(spm, width[1], width[0] + prefix + width[1])
-            to_middle = start + sizes - middle
-            starts = np.stack([low, left, right], axis=1).ravel()
-            to = np.stack([to_prefix, to_middle, to_suffix], axis=1).ravel()
-            output = np.empty(int(sizes.sum()), np.uint8)
-            for part, place in _places(starts, to - starts, len(raw)):
-                output[place] = raw[part]
-            for mark, behind in zip(marks, (to_prefix, to_suffix, to_middle)):
-                output[behind[~plain, None] + np.arange(-len(mark), 0)] = np.frombuffer(mark, np.uint8)
             begins = (raw & 0xC0) != 0x80  # first bytes of characters
             chars = [pa.array(np.array([np.count_nonzero(begins[a:b]) for a, b in zip(x, y)], np.int64), mask=plain)
                      for x, y in ((low, left), (left, right))]
@@ -161,12 +144,8 @@ def _put_back(marks: list[bytes]):
             n_prefix = np.where(moved, np.where(spm, middle - len(marks[2]), suffix - len(marks[1])) - prefix, high - low)
             n_middle = np.where(moved, high - middle, 0)
             sizes = high - low - np.where(moved, sum(map(len, marks)), 0)
-            start = np.cumsum(sizes) - sizes
-            starts = np.stack([start, start + n_prefix, start + n_prefix + n_middle], axis=1).ravel()
-            source = np.stack([prefix, middle, suffix], axis=1).ravel()
-            text = np.empty(int(sizes.sum()), np.uint8)
-            for part, place in _places(starts, source - starts, len(text)):
-                text[part] = raw[place]
+            begin = np.stack([prefix, middle, suffix], axis=1)
+            text = _joined(raw, begin, begin + np.stack([n_prefix, n_middle, sizes - n_prefix - n_middle], axis=1))
             yield pa.RecordBatch.from_arrays([batch.column(0), _strings(text, sizes)], ["row", "text"])
 
     return run

@@ -2,7 +2,9 @@
 
 import hashlib
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,18 @@ def test_own_marks_and_empty_table(spark, rows):
 def test_ambiguous_marks_are_refused(spark, rows, marks):
     with pytest.raises(ValueError):
         fim.fill_in_middle(spark.createDataFrame(rows, SCHEMA), marks=marks)
+
+
+def test_parts_are_copied_as_a_whole():
+    """Putting texts back costs little more than reading them once for a checksum."""
+    text = "".join(f"line {i} of a text made up for this test\n" for i in range(100))
+    rows = pa.RecordBatch.from_pydict({"row": range(8000), "output": [f"<P>{text}<S>{text}<M>{text}"] * 8000, "form": ["psm"] * 8000})
+
+    def seconds(work) -> float:
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    put_back = fim._put_back([m.encode() for m in fim.MARKS])
+    checksum = min(seconds(lambda: [hashlib.md5(t.as_py().encode()) for t in rows["output"]]) for _ in range(5))
+    assert min(seconds(lambda: list(put_back([rows]))) for _ in range(5)) < 3 * checksum
