@@ -3,33 +3,52 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
 
-MAX_WORDS = 300_000  # in each of two generations; words in use move to the younger one
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lendbook.llm.text_arrays import text_buffers
+
+MAX_WORDS = 600_000  # kept, at about 40 bytes each; those unused for longest go first
 MAX_LENGTH = 200  # of a word that is kept: bounds the memory, whatever the texts hold
 
+_BLANK = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_ODD = f"^ | $| [{_BLANK}]|[{_BLANK}] "  # a space that doesn't stand between two other characters
+
+
+class _Words:
+    """Words and their packed ids, last used first.
 
-class _Words(dict):
-    """Packed ids by word.  What is missing is noted, to be encoded together."""
+    They lie in Arrow arrays, which take less memory than Python objects
+    and are searched for many words at once.
+    """
+
+    def __init__(self):
+        self.words = pa.array([], pa.large_string())
+        self.packed = pa.array([], pa.large_binary())
 
-    def __init__(self, older: dict[str, bytes]):
-        super().__init__()
-        self.older = older
-        self.missing: set[str] = set()
-        self.incomplete = self.odd = False
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.words.to_pylist())
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self.older.get(word)
-        if packed is not None:
-            self[word] = packed
-            return packed
-        if not word or word[0].isspace() or word[-1].isspace():
-            self.odd = True
-        else:
-            self.missing.add(word)
-            self.incomplete = True
-        return b""
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Where each of these different words stands, or -1."""
+        number = pc.index_in(self.words, words).fill_null(-1).to_numpy()  # a table of the fewer words
+        place = np.full(len(words), -1)
+        known = np.flatnonzero(number >= 0)
+        place[number[known]] = known
+        return place
+
+    def use(self, words: pa.Array, packed: pa.Array, place: np.ndarray) -> None:
+        """Put ``words``, known so far at ``place``, before all others, and forget the last ones."""
+        unused = np.ones(len(self.words), bool)
+        unused[place[place >= 0]] = False
+        short = pc.less_equal(pc.utf8_length(words), MAX_LENGTH)
+        words, packed = words.filter(short)[:MAX_WORDS], packed.filter(short)[:MAX_WORDS]
+        rest = pa.array(np.flatnonzero(unused)[:MAX_WORDS - len(words)])
+        self.words = pa.concat_arrays([words, self.words.take(rest)])
+        self.packed = pa.concat_arrays([packed, self.packed.take(rest)])
 
 
 class WordCache:
@@ -47,38 +66,39 @@ class WordCache:
     def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]], lead: str = ""):
         self._encode = encode
         self._lead = lead  # stands before every text
-        self._known = _Words({})
+        self._known = _Words()
 
-    def _inner(self, words: Sequence[str]) -> bytes:
-        return b"".join(map(self._known.__getitem__, islice(words, 1, len(words) - 1)))
+    def _split(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the first one of each text."""
+        column = pa.array(texts, pa.large_string())
+        split = pc.split_pattern(column, " ")
+        odd = np.flatnonzero(pc.match_substring_regex(column, _ODD))
+        if len(odd):
+            order = np.arange(len(texts))
+            order[odd] = len(texts) + np.arange(len(odd))
+            cut = pa.array([self._CUT.split(texts[k]) for k in odd], split.type)
+            split = pa.concat_arrays([split, cut]).take(pa.array(order))
+        return split.flatten(), np.append(0, np.cumsum(pc.list_value_length(split)))
 
     def texts(self, texts: Sequence[str]) -> list[bytes]:
         """Packed ids of every text."""
-        known = self._known
-        if len(known) > MAX_WORDS:
-            known = self._known = _Words(dict(known))
-        ends, inner, again = [], [], []
-        for k, text in enumerate(texts):
-            words = text.split(" ")
-            known.odd = known.incomplete = False
-            packed = self._inner(words)
-            if len(words) > 1 and (known.odd or not words[0] or not words[-1]
-                                   or words[0][-1].isspace() or words[-1][0].isspace()):
-                words = self._CUT.split(text)
-                known.incomplete = False
-                packed = self._inner(words)
-            if known.incomplete:
-                again.append((k, words))
-            inner.append(packed)
-            ends.append(self._lead + words[0] if text else "")
-            ends.append(" " + words[-1] if len(words) > 1 else "")
-        new = list(known.missing)
-        known.missing.clear()
-        coded = self._encode([*ends, *(" " + word for word in new)])
-        known.update(zip(new, islice(coded, len(ends), None)))
-        for k, words in again:
-            inner[k] = self._inner(words)
-        for word in new:
-            if len(word) > MAX_LENGTH:
-                del known[word]
-        return [coded[2 * k] + packed + coded[2 * k + 1] for k, packed in enumerate(inner)]
+        if not texts:
+            return []
+        words, first = self._split(texts)
+        inner = np.ones(len(words), bool)
+        inner[first[:-1]] = False
+        begins = words.filter(pa.array(~inner)).to_pylist()
+        words = words.filter(pa.array(inner)).dictionary_encode()
+        place = self._known.find(words.dictionary)
+        new = words.dictionary.filter(pa.array(place < 0)).to_pylist()
+        coded = self._encode([*(self._lead + word if text else "" for word, text in zip(begins, texts)),
+                              *(" " + word for word in new)])
+        packed = pa.concat_arrays([self._known.packed, pa.array(coded[len(texts):], pa.large_binary())])
+        source = place.copy()
+        source[place < 0] = len(self._known.packed) + np.arange(len(new))
+        packed = packed.take(pa.array(source))
+        self._known.use(words.dictionary, packed, place)
+
+        data, at = text_buffers(packed.take(words.indices))
+        data, at = memoryview(data), at[first - np.arange(len(first))].tolist()
+        return [b"".join((begin, data[a:b])) for begin, a, b in zip(coded, at[:-1], at[1:])]

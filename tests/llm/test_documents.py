@@ -238,6 +238,28 @@ def test_very_long_words(spark, rows):
     assert max(map(len, words._known)) < 300
 
 
+def test_known_words_are_encoded_once_and_take_little_memory():
+    asked = []
+
+    def encode(words):
+        asked.append(sum(map(bool, words)))
+        return [word.encode() for word in words]
+
+    texts = [" ".join(f"w{k}" for k in range(low, low + 99_000)) for low in range(0, 594_000, 99_000)]
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    cache = WordCache(encode)
+    for text in texts:
+        assert cache.texts([text]) == [text.encode()]
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 64 << 20
+    asked.clear()
+    for text in texts:
+        assert cache.texts([text]) == [text.encode()]
+    assert asked == [1] * len(texts)  # only the first word of a text, which has no space in front
+
+
 def test_token_files(spark, rows):
     from tokenizers import Tokenizer
 
