@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendbook.llm.text_arrays import text_buffers
+from lendbook.llm.text_arrays import release_memory, text_buffers
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -28,6 +28,7 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nd
 
 def grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Consecutive rows with the same value of ``column``, each group as one table."""
+    release_memory()
     held: list[pa.RecordBatch] = []
     current = None
     for batch in batches:
@@ -43,6 +44,7 @@ def grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table
             held.append(batch.slice(low, high - low))
     if held:
         yield pa.Table.from_batches(held)
+    release_memory()
 
 
 def block_bits(texts: DataFrame, block_bytes: int, least: int, most: int) -> int:

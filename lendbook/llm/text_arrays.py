@@ -8,6 +8,7 @@ document forms a piece of its own, so nothing is ever cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -47,10 +48,20 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Python workers outlive tasks, and
+    would keep what one step has used on top of what the next one needs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int = 4 << 20
            ) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``most_bytes`` of text each, so that memory doesn't
     depend on how long the documents are that happen to come together."""
+    release_memory()
     for whole in batches:
         _, offsets = text_buffers(whole.column(column))
         low = 0
@@ -59,6 +70,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int = 4 <
             high = min(max(high, low + 1), low + (1 << 16), whole.num_rows)
             yield whole.slice(low, high - low)
             low = high
+    release_memory()
 
 
 def pieces(offsets: np.ndarray, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:

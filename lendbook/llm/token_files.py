@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lendbook.llm.shared_files import commit, open_folder, spread_files
 from lendbook.llm.stored import stored
+from lendbook.llm.text_arrays import release_memory
 from lendbook.llm.word_cache import WordCache
 
 _PART_TEXT = 4 << 20  # text encoded at a time
@@ -75,6 +76,7 @@ def shared_encoder(tokenizer_json: str) -> tuple[WordCache, np.dtype]:
 
 def _writer(folder: str, tokenizer_json: str, end_id: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         storage, path = open_folder(folder)
         cache, kind = shared_encoder(tokenizer_json)
         task = TaskContext.get()

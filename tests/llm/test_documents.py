@@ -5,6 +5,7 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,11 @@ from lendbook.llm.benchmark_leaks import find_leaks
 from lendbook.llm.components import connected_components
 from lendbook.llm.language_mix import identify_languages, learn_languages
 from lendbook.llm.ngram_join import ngram_jaccard_groups
+from lendbook.llm.packed import grouped
 from lendbook.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from lendbook.llm.repeated_text import remove_repeated_text
 from lendbook.llm.run_index import occurs_again
+from lendbook.llm.text_arrays import slices
 from lendbook.llm.token_files import read_documents, write_tokens
 from lendbook.llm.word_cache import WordCache
 from lendbook.session import work_dir
@@ -238,6 +241,20 @@ def test_very_long_words(spark, rows):
     assert max(map(len, words._known)) < 300
 
 
+def test_tasks_leave_no_freed_memory_behind():
+    def resident():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+
+    for read in (lambda: slices([], 0), lambda: grouped([], "key")):
+        blocks = [np.ones(5_000) for _ in range(5_000)]
+        last = np.ones(5_000)  # keeps what lies before it from being given back at once
+        full = resident()
+        del blocks
+        assert list(read()) == []
+        assert resident() < full - 150
+        del last
+
+
 def test_known_words_are_encoded_once_and_take_little_memory():
     asked = []
 
