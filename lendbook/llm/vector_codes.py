@@ -143,14 +143,15 @@ def learn_codebooks(numbers: DataFrame, id_col: str = "vec_id", parts: int = PAR
     They start from the vectors with the smallest ids (null ids last, equal ids
     by vector) and move ``rounds`` times to the mean of the parts nearest to
     them, rounded down; an entry that no part is nearest to stays.  Only sums
-    per entry and coordinate reach the driver.
+    per entry and coordinate reach the driver.  They are as small as the
+    codebooks and come at once: an iterator would run a job per partition.
     """
     if not 0 < entries <= 64:
         raise ValueError("a codebook has 1 to 64 entries")
     first = Window.partitionBy("size").orderBy(F.col(f"row.{id_col}").asc_nulls_last(), "numbers")
     starts: dict[int, list[np.ndarray]] = {}
     for r in (numbers.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= entries)
-              .orderBy("size", "rank").select("size", "numbers").toLocalIterator()):
+              .orderBy("size", "rank").select("size", "numbers").collect()):
         starts.setdefault(r.size, []).append(np.frombuffer(r.numbers, "<i4").astype(np.int64))
     whole = {size: np.stack(rows) for size, rows in starts.items()}
 
@@ -161,7 +162,7 @@ def learn_codebooks(numbers: DataFrame, id_col: str = "vec_id", parts: int = PAR
     for _ in range(rounds if whole else 0):
         sums = numbers.select("numbers").mapInArrow(_sums(books()), "size long, entry long, place long, total long, n long")
         for r in (sums.groupBy("size", "entry", "place").agg(
-                F.sum(F.col("total").cast("decimal(38,0)")).alias("total"), F.sum("n").alias("n")).toLocalIterator()):
+                F.sum(F.col("total").cast("decimal(38,0)")).alias("total"), F.sum("n").alias("n")).collect()):
             whole[r["size"]][r.entry, r.place] = int(r.total) // r.n
     return books()
 

@@ -79,6 +79,23 @@ def test_few_mixed_and_missing_vectors(spark, vectors):
         vc.integer_vectors(spark.createDataFrame([(1, [1e30])], schema))
 
 
+def test_number_of_jobs_does_not_follow_the_partitions(spark, vectors):
+    numbers = vc.integer_vectors(spark.createDataFrame([(k, v) for k, v in vectors], "vec_id long, embedding array<double>"))
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    context = spark.sparkContext
+    context.setJobGroup("learn-codebooks", "codebooks of 40 partitions")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        vc.learn_codebooks(numbers)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert vc.ROUNDS <= len(context.statusTracker().getJobIdsForGroup("learn-codebooks")) < 40
+
+
 def test_job_equals_plain_codes_of_given_vectors(spark, odd_dir):
     given = jobs.read(spark, odd_dir, "embeddings")
     rows = given.collect()
